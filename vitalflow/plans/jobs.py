@@ -8,9 +8,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalflow.constants import DEFAULT_AS_OF
-from vitalflow.operators import normalize, reports, rollups
+from vitalflow.operators import intents, normalize, profiling, reports, rollups, text
+from vitalflow.session import new_work_dir
 from vitalflow.plans.ingested import Ingested
-from vitalflow.sources.tables import ExportTables
+from vitalflow.sources.tables import ExportTables, read_table
 
 AsOf = _dt.datetime | str
 
@@ -140,3 +141,135 @@ def sleep_summary(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7
 
 def rolling_step_totals(spark, folder, days_back: int = 7, day_basis: str = "local"):
     return reports.rolling_step_totals(Ingested.load(spark, folder, day_basis).daily, days_back)
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _raw(spark: SparkSession, folder: str) -> ExportTables:
+    return ExportTables.load(spark, folder)
+
+
+def record_type_census(spark, folder):
+    return profiling.record_type_census(_raw(spark, folder).records)
+
+
+def record_samples(spark, folder):
+    return profiling.record_samples(_raw(spark, folder).records)
+
+
+def export_overview(spark, folder):
+    raw = _raw(spark, folder)
+    return profiling.export_overview(raw.records, raw.workouts)
+
+
+def export_overview_approx(spark, folder):
+    raw = _raw(spark, folder)
+    return profiling.export_overview_approx(raw.records, raw.workouts)
+
+
+def sleep_type_discovery(spark, folder):
+    return profiling.sleep_type_discovery(_raw(spark, folder).records)
+
+
+def record_categories(spark, folder):
+    return profiling.record_categories(_raw(spark, folder).records)
+
+
+def category_top_types(spark, folder):
+    return profiling.category_top_types(_raw(spark, folder).records)
+
+
+def workout_type_ranking(spark, folder):
+    return profiling.workout_type_ranking(_raw(spark, folder).workouts)
+
+
+def workout_statistics(spark, folder):
+    return profiling.workout_statistics(_raw(spark, folder).workouts)
+
+
+def source_ranking(spark, folder):
+    return profiling.source_ranking(_raw(spark, folder).records)
+
+
+def metric_coverage(spark, folder):
+    raw = _raw(spark, folder)
+    return profiling.metric_coverage(raw.records, raw.workouts)
+
+
+def unparsed_type_ranking(spark, folder):
+    return profiling.unparsed_type_ranking(_raw(spark, folder).records)
+
+
+def _signals(spark, folder) -> DataFrame:
+    raw = _raw(spark, folder)
+    return normalize.sleep_signals(raw.records, raw.zones)
+
+
+def sleep_value_frequency(spark, folder):
+    return profiling.sleep_value_frequency(_signals(spark, folder))
+
+
+def sleep_signal_coverage(spark, folder):
+    return profiling.sleep_signal_coverage(_signals(spark, folder))
+
+
+def sleep_signal_stats(spark, folder):
+    return profiling.sleep_signal_stats(_signals(spark, folder))
+
+
+def sleep_signal_samples(spark, folder):
+    return profiling.sleep_signal_samples(_signals(spark, folder))
+
+
+# ---------------------------------------------------------------- text and chat logs
+
+
+def _text_users(spark, folder, doc_table: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return text.text_users(
+        read_table(spark, folder, doc_table), raw.records, raw.workouts, raw.zones, read_table(spark, folder, "messages")
+    )
+
+
+def extract_profiles(spark, folder):
+    users = _text_users(spark, folder, "profiles")
+    return text.extract_profiles(read_table(spark, folder, "profiles"), users)
+
+
+def plan_status(spark, folder):
+    users = _text_users(spark, folder, "plans")
+    return text.plan_status(read_table(spark, folder, "plans"), users).drop("plan_text")
+
+
+def attach_plan_context(spark, folder):
+    return text.attach_plan_context(read_table(spark, folder, "messages"), read_table(spark, folder, "plans"))
+
+
+def extract_tool_calls(spark, folder):
+    return text.extract_tool_calls(read_table(spark, folder, "model_replies"))
+
+
+def score_intents(spark, folder):
+    return text.score_intents(read_table(spark, folder, "model_replies"), read_table(spark, folder, "intent_labels"))
+
+
+def intent_results(spark, folder):
+    return text.intent_results(read_table(spark, folder, "model_replies"), read_table(spark, folder, "intent_labels"))
+
+
+def coach_message_context(spark, folder):
+    return text.coach_message_context(
+        read_table(spark, folder, "messages"),
+        read_table(spark, folder, "model_replies"),
+        read_table(spark, folder, "profiles"),
+        read_table(spark, folder, "plans"),
+    )
+
+
+def predict_intents(spark, folder, model_path: str | None = None):
+    if model_path is None:
+        model_path = new_work_dir(spark, "intent-model")
+    return intents.predict_intents(
+        read_table(spark, folder, "messages"), read_table(spark, folder, "intent_labels"), model_path
+    )

@@ -19,13 +19,21 @@ JOB_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Only applies when this process starts the JVM (local runs); a cluster sets its own.
+LOCAL_CONF = {
+    "spark.driver.memory": "8g",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "vitalflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(JOB_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **conf}.items():
+        if master.startswith("local"):
+            settings.update(LOCAL_CONF)
+    for key, value in {**settings, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
