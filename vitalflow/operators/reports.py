@@ -255,11 +255,13 @@ def recent_workouts(workouts: DataFrame, limit: int = 10) -> DataFrame:
 def sleep_days(sleep: DataFrame, keys: Keys = ("user_id",)) -> DataFrame:
     """Per group and start day: unrounded stage seconds, the data type of the day's
     earliest segment (ties by lowest export_id, then seq), distinct sources and the
-    number of segments. ``sleep`` rows must already carry the grouping keys."""
+    number of segments. ``sleep`` rows must already carry the grouping keys; a
+    ``days_back`` column, when present, is carried along."""
     def stage_secs(stage: str) -> Column:
         return F.sum(F.when(F.col("sleep_stage") == stage, F.col("duration_seconds")).otherwise(F.lit(0)))
 
-    return sleep.groupBy(*keys, "date").agg(
+    group = [*keys, "date"] + (["days_back"] if "days_back" in sleep.columns else [])
+    return sleep.groupBy(*group).agg(
         stage_secs("InBed").alias("_in_bed_s"),
         stage_secs("Core").alias("_core_s"),
         stage_secs("REM").alias("_rem_s"),
@@ -267,7 +269,6 @@ def sleep_days(sleep: DataFrame, keys: Keys = ("user_id",)) -> DataFrame:
         F.min_by("data_type", F.struct("start_utc", "export_id", "seq")).alias("_first_type"),
         F.sort_array(F.collect_set("source_name")).alias("sources"),
         F.count(F.lit(1)).alias("_segments"),
-        F.first("days_back").alias("days_back"),
     )
 
 

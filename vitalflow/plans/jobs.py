@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalflow.constants import DEFAULT_AS_OF
 from vitalflow.operators import intents, normalize, profiling, reports, rollups, text
 from vitalflow.session import new_work_dir
+from vitalflow.plans import requests
 from vitalflow.plans.ingested import Ingested
 from vitalflow.sources.tables import ExportTables, read_table
 
@@ -273,3 +274,24 @@ def predict_intents(spark, folder, model_path: str | None = None):
     return intents.predict_intents(
         read_table(spark, folder, "messages"), read_table(spark, folder, "intent_labels"), model_path
     )
+
+
+# ---------------------------------------------------------------- answers
+
+
+def reports_to_json(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
+    return requests.reports_to_json(Ingested.load(spark, folder, day_basis), as_of)
+
+
+def user_report_card(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
+    return requests.user_report_card(Ingested.load(spark, folder, day_basis), as_of)
+
+
+def answer_requests(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
+    ing = Ingested.load(spark, folder, day_basis)
+    return requests.answer_requests(read_table(spark, folder, "health_requests"), ing, as_of)
+
+
+def answer_tool_calls(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
+    ing = Ingested.load(spark, folder, day_basis)
+    return requests.answer_tool_calls(read_table(spark, folder, "model_replies"), ing, as_of)
