@@ -283,12 +283,24 @@ def sleep_signal_coverage(signals: DataFrame) -> DataFrame:
 def sleep_signal_stats(signals: DataFrame) -> DataFrame:
     s = signals.where(F.col("signal").isin("breathing_disturbances", "wrist_temperature"))
     v = number_or_null("value")
+    exact = v.try_cast("decimal(38,12)")
     g = s.groupBy("user_id", "signal").agg(
-        F.count(v).alias("value_count"), F.avg(v).alias("_mean"), F.min(v).alias("_min"), F.max(v).alias("_max")
+        F.count(v).alias("value_count"),
+        F.count(exact).alias("_n_exact"),
+        F.avg(exact).alias("_mean_exact"),
+        F.avg(v).alias("_mean"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
     )
+    # The mean is taken in decimal so that a true tie (1.525) rounds half to even
+    # whatever the summation order; values too large for the decimal fall back to
+    # floating point.
+    mean = F.when(
+        F.col("_n_exact") == F.col("value_count"), F.bround(F.col("_mean_exact"), 2).cast("double") + F.lit(0.0)
+    ).otherwise(round_half_even(F.col("_mean"), 2))
     return g.select(
         "user_id", "signal", F.col("value_count").cast("bigint").alias("value_count"),
-        round_half_even(F.col("_mean"), 2).alias("mean_value"),
+        mean.alias("mean_value"),
         round_half_even(F.col("_min"), 2).alias("min_value"),
         round_half_even(F.col("_max"), 2).alias("max_value"),
     )
