@@ -23,6 +23,14 @@ class Ingested:
     def load(cls, spark: SparkSession, folder: str, day_basis: str = "local") -> "Ingested":
         return cls(ExportTables.load(spark, folder), day_basis)
 
+    def pinned(self, names=("daily", "sleep", "workouts")) -> "Ingested":
+        """A copy whose named tables are checkpointed to the shared folder, for jobs
+        that read them many times (for example once per stream micro-batch)."""
+        out = Ingested(self.raw, self.day_basis)
+        for name in names:
+            out.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return out
+
     @cached_property
     def settings(self) -> DataFrame:
         return normalize.resolve_timezones(self.raw.zones, self.raw.records, self.raw.workouts)

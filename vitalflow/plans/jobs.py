@@ -295,3 +295,17 @@ def answer_requests(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str =
 def answer_tool_calls(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
     ing = Ingested.load(spark, folder, day_basis)
     return requests.answer_tool_calls(read_table(spark, folder, "model_replies"), ing, as_of)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def upsert_daily_summaries(spark, folder, root: str | None = None, day_basis: str = "local", batch_by: str = "day"):
+    """Replay every landed export in arrival order into an incremental daily store."""
+    from vitalflow.plans import upsert
+
+    root = root or new_work_dir(spark, "daily-store")
+    raw = _raw(spark, folder)
+    return upsert.upsert_exports(
+        spark, root, raw.records, read_table(spark, folder, "export_files"), raw.zones, day_basis, batch_by
+    )
