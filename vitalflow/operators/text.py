@@ -117,8 +117,10 @@ def _tool_lookup(c: Column, index: int) -> Column:
 
 
 def first_digits(c: Column) -> Column:
-    """The first run of ASCII digits as an int, null when there is none."""
-    return F.nullif(F.regexp_extract(c, r"([0-9]+)", 1), F.lit("")).try_cast("int")
+    """The first run of ASCII digits as an int, null when there is none. A run too
+    large for an int saturates at the int maximum (a window over all history)."""
+    digits = F.regexp_extract(c, r"([0-9]+)", 1)
+    return F.when(digits != "", F.coalesce(digits.try_cast("int"), F.lit(2147483647)))
 
 
 def extract_tool_calls(replies: DataFrame) -> DataFrame:

@@ -309,3 +309,20 @@ def upsert_daily_summaries(spark, folder, root: str | None = None, day_basis: st
     return upsert.upsert_exports(
         spark, root, raw.records, read_table(spark, folder, "export_files"), raw.zones, day_basis, batch_by
     )
+
+
+# ---------------------------------------------------------------- one-job reports
+
+
+def export_exploration_report(spark, folder):
+    from vitalflow.plans import explore
+
+    raw = _raw(spark, folder)
+    return explore.export_exploration_report(raw.records, raw.workouts)
+
+
+def sleep_analysis_report(spark, folder):
+    from vitalflow.plans import explore
+
+    raw = _raw(spark, folder)
+    return explore.sleep_analysis_report(raw.records, raw.zones)
