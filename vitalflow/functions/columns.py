@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import CATEGORY_PREFIX, QUANTITY_PREFIX
 
-# Unicode white space (Java's \s under UNICODE_CHARACTER_CLASS) plus the ASCII
-# separator controls that Python's str.strip also removes.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# White space removed by the strip rule: the characters for which Python's
+# str.isspace() is true (tab, line feed, vertical tab, form feed, carriage return,
+# the four separator controls, space, next line, no-break space, ogham space mark,
+# the en quad to hair space range, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # An ASCII decimal number: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent. NaN, Infinity, "1,5" and non-ASCII digits fail.
@@ -22,8 +28,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces and \\r included."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    """Remove leading and trailing white space, Unicode spaces and \\r included.
+    A character-set trim, so no regular expression runs per value."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -25,7 +25,7 @@ from vitalflow.constants import DEFAULT_AS_OF
 from vitalflow.operators import reports as R
 
 WINDOWED = ("steps", "heart_rate", "weight", "activity", "sleep")
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 # Per report: the flat summary columns (besides keys), the list name and its fields.
 LIST_FIELDS = {
@@ -87,6 +87,97 @@ def _spans(days: DataFrame) -> DataFrame:
     return days.groupBy("user_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
 
 
+def _day_reports(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Steps, heart-rate, weight and activity answers in one aggregate.
+
+    Each ask has one metric, so its rows are first filtered by that metric's rule
+    (days with steps, with a mean heart rate, with a weight, or every day); one
+    grouped aggregate then computes every figure any of the four reports needs, plus
+    one list of the day rows, and the JSON object is built for the ask's metric.
+    """
+    metric = F.col("metric")
+    keep = (
+        F.when(metric == "steps", F.col("steps").isNotNull())
+        .when(metric == "heart_rate", F.col("avg_heart_rate").isNotNull())
+        .when(metric == "weight", F.col("body_mass_kg").isNotNull())
+        .otherwise(F.lit(True))
+    )
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    day = F.struct(
+        "date", "steps", "active_energy_burned", "exercise_time_minutes", "distance_walking_km",
+        "avg_heart_rate", "min_heart_rate", "max_heart_rate", "body_mass_kg", "body_fat_percentage",
+    )
+    g = rows.where(keep).groupBy(*keys, "metric", "days_back").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("steps").alias("_steps"),
+        F.sum(z("steps")).alias("_steps0"),
+        F.sum(z("active_energy_burned")).alias("_energy0"),
+        F.sum(z("exercise_time_minutes")).alias("_exercise0"),
+        F.sum(z("distance_walking_km")).alias("_distance0"),
+        F.avg("avg_heart_rate").alias("_hr_mean"),
+        F.min("min_heart_rate").alias("_hr_low"),
+        F.max("max_heart_rate").alias("_hr_high"),
+        F.max_by("body_mass_kg", "date").alias("_latest"),
+        F.min_by("body_mass_kg", "date").alias("_earliest"),
+        F.sort_array(F.collect_list(day), asc=False).alias("_days"),
+    )
+    n = F.col("_n").cast("bigint")
+    period = R.period_label(F.col("days_back"))
+    days = F.col("_days")
+
+    def listed(*fields: str) -> Column:
+        return F.transform(days, lambda d: F.struct(*[d[f].alias(f) for f in fields]))
+
+    steps = F.struct(
+        period.alias("period"),
+        F.col("_steps").cast("double").alias("total_steps"),
+        R.round_half_even(F.col("_steps") / n, 0).alias("average_steps"),
+        n.alias("days_with_data"),
+        listed(*LIST_FIELDS["steps"][1]).alias("daily_breakdown"),
+    )
+    heart = F.struct(
+        period.alias("period"),
+        R.round_half_even(F.col("_hr_mean"), 0).alias("average_heart_rate"),
+        F.col("_hr_low").alias("lowest_heart_rate"),
+        F.col("_hr_high").alias("highest_heart_rate"),
+        n.alias("days_with_data"),
+        listed(*LIST_FIELDS["heart_rate"][1]).alias("daily_breakdown"),
+    )
+    weight = F.struct(
+        period.alias("period"),
+        R.round_half_even(F.col("_latest"), 1).alias("current_weight"),
+        R.round_half_even(F.col("_latest") - F.col("_earliest"), 1).alias("weight_change"),
+        n.alias("measurements_count"),
+        F.transform(
+            F.slice(days, 1, 5),
+            lambda d, i: F.struct(
+                (i + 1).cast("int").alias("rank"), d["date"].alias("date"),
+                d["body_mass_kg"].alias("body_mass_kg"), d["body_fat_percentage"].alias("body_fat_percentage"),
+            ),
+        ).alias("recent_measurements"),
+    )
+    activity = F.struct(
+        period.alias("period"),
+        F.col("_steps0").cast("double").alias("total_steps"),
+        R.round_half_even(F.col("_steps0") / n, 0).alias("average_daily_steps"),
+        R.round_half_even(F.col("_energy0"), 0).alias("total_active_energy"),
+        R.round_half_even(F.col("_exercise0"), 0).alias("total_exercise_minutes"),
+        R.round_half_even(F.col("_distance0"), 2).alias("total_distance_km"),
+        n.alias("days_with_data"),
+        listed(*LIST_FIELDS["activity"][1]).alias("daily_breakdown"),
+    )
+    payload = (
+        F.when(metric == "steps", F.to_json(steps, JSON_OPTIONS))
+        .when(metric == "heart_rate", F.to_json(heart, JSON_OPTIONS))
+        .when(metric == "weight", F.to_json(weight, JSON_OPTIONS))
+        .otherwise(F.to_json(activity, JSON_OPTIONS))
+    )
+    return g.select(*keys, "metric", payload.alias("payload_json"))
+
+
 def answer_asks(
     asks: DataFrame,
     key: str,
@@ -101,7 +192,9 @@ def answer_asks(
 
     ``asks`` holds ``key, user_id, metric, days_back`` with a non-null int days_back
     (for workouts, the row limit). ``max_limit`` bounds the workout ranking; when
-    None it is read from the asks.
+    None it is read from the asks. The day tables are each read by two branches
+    (their date span and the join), so callers should pass stored or checkpointed
+    tables.
     """
     keys = [key, "user_id"]
     asks = asks.select(key, "user_id", "metric", F.col("days_back").cast("int").alias("days_back"))
@@ -110,17 +203,7 @@ def answer_asks(
     win = asks.where(F.col("metric").isin(*WINDOWED))
     day_asks = _window_dates(win.where(F.col("metric") != "sleep"), _spans(daily), zones, as_of)
     rows = day_asks.join(daily, ["user_id", "date"], "inner")
-    for metric, summary, listed, newest in (
-        ("steps", R.steps_summary, R.steps_breakdown, True),
-        ("heart_rate", R.heart_rate_summary, R.heart_rate_breakdown, True),
-        ("activity", R.activity_summary, R.activity_breakdown, True),
-    ):
-        m = rows.where(F.col("metric") == metric)
-        j = nest(summary(m, keys), listed(m, keys), keys, metric, newest)
-        out.append(j.withColumn("metric", F.lit(metric)))
-    m = rows.where(F.col("metric") == "weight")
-    j = nest(R.weight_progress(m, keys), R.weight_measurements(m, keys), keys, "weight", False)
-    out.append(j.withColumn("metric", F.lit("weight")))
+    out.append(_day_reports(rows, keys))
 
     per_day = R.sleep_days(sleep, ["user_id"])
     sleep_asks = _window_dates(win.where(F.col("metric") == "sleep"), _spans(per_day), zones, as_of)
@@ -145,10 +228,10 @@ def answer_asks(
     j = nest(R.recent_workouts_from_list(listed, keys), listed, keys, "workouts", False)
     out.append(j.withColumn("metric", F.lit("workouts")))
 
-    result = out[0]
+    result = out[0].select(key, "user_id", "metric", "payload_json")
     for part in out[1:]:
-        result = result.unionByName(part)
-    return result.select(key, "user_id", "metric", "payload_json")
+        result = result.unionByName(part.select(key, "user_id", "metric", "payload_json"))
+    return result
 
 
 # Default window per report for the per-user report set.

@@ -25,7 +25,7 @@ from vitalflow.constants import (
     WORKOUT_PREFIX,
 )
 from vitalflow.functions.columns import is_blank, parse_number, short_type_name, strip_ws
-from vitalflow.functions.times import duration_seconds, parse_time_text
+from vitalflow.functions.times import duration_seconds, with_parsed_times
 
 OVERRIDE_PATTERN = r"^UTC([+-])([0-9]{1,2})(:([0-9]{2}))?"
 STORED_OFFSET_PATTERN = r"^([+-])([0-9]{2})([0-9]{2})$"
@@ -115,28 +115,20 @@ def with_user_offset(df: DataFrame, zones: DataFrame) -> DataFrame:
     return df.join(z, "user_id", "left").withColumn("_offset", F.coalesce("_offset", F.lit(0)))
 
 
-def _localized_columns(day_basis: str, names=("start", "end", "creation")) -> dict[str, Column]:
-    """Parsed-time columns by output name, using the ``_offset`` column."""
+def _localize(df: DataFrame, day_basis: str, names=("start", "end", "creation")) -> DataFrame:
+    """Add parsed-time columns ({n}_utc, {n}_local, ...) and ``date``, using the
+    ``_offset`` column."""
     _check_day_basis(day_basis)
-    off = F.col("_offset")
-    cols: dict[str, Column] = {}
-    parsed = {n: parse_time_text(F.col(f"{n}_text"), off) for n in names}
-    for n in names:
-        cols[f"{n}_utc"] = parsed[n]["utc"]
-        if n != "creation":
-            cols[f"{n}_local"] = parsed[n]["local"]
-    start = parsed["start"]
-    cols["start_status"] = start["status"]
+    out = with_parsed_times(df, names, "_offset")
     if day_basis == "local":
-        day = start["local"].cast("date")
+        day = F.col("start_local").cast("date")
     else:
-        day = F.when(start["is_offset"], start["utc"]).otherwise(start["wall"]).cast("date")
-    cols["date"] = day
-    return cols
+        day = F.when(F.col("start_is_offset"), F.col("start_utc")).otherwise(F.col("start_wall")).cast("date")
+    return out.withColumn("date", day)
 
 
-def _pick(cols: dict[str, Column], *names: str) -> list[Column]:
-    return [cols[n].alias(n) for n in names]
+def _pick(df: DataFrame, *names: str) -> list[Column]:
+    return [df[n] for n in names]
 
 
 TIME_COLUMNS = ("start_utc", "start_local", "end_utc", "end_local", "date")
@@ -145,11 +137,10 @@ TIME_COLUMNS = ("start_utc", "start_local", "end_utc", "end_local", "date")
 def localize_timestamps(records: DataFrame, zones: DataFrame, day_basis: str = "local") -> DataFrame:
     """UTC and user-local instants of every record's start, end and creation, plus the
     start's parse status and calendar day."""
-    df = with_user_offset(records, zones)
-    cols = _localized_columns(day_basis)
+    df = _localize(with_user_offset(records, zones), day_basis)
     return df.select(
         "export_id", "seq", "user_id",
-        *_pick(cols, "start_utc", "start_local", "end_utc", "end_local", "creation_utc", "start_status", "date"),
+        "start_utc", "start_local", "end_utc", "end_local", "creation_utc", "start_status", "date",
     )
 
 
@@ -161,8 +152,7 @@ def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local
     """
     base = records.where(F.col("record_type").isin(*METRIC_TYPES)).where(~is_blank("start_text"))
     base = base.withColumn("_value", parse_number("value")).where(F.col("_value").isNotNull())
-    df = with_user_offset(base, zones)
-    loc = _localized_columns(day_basis, names=("start", "end"))
+    df = _localize(with_user_offset(base, zones), day_basis, names=("start", "end"))
     return df.select(
         "export_id",
         "seq",
@@ -170,7 +160,7 @@ def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local
         "record_type",
         F.col("_value").alias("value"),
         "unit",
-        *_pick(loc, *TIME_COLUMNS),
+        *TIME_COLUMNS,
         "source_name",
     )
 
@@ -184,14 +174,13 @@ def normalize_workouts(workouts: DataFrame, zones: DataFrame, day_basis: str = "
     last_distance = F.try_element_at(
         F.filter(stats, lambda s: s["type"].isin(*DISTANCE_STATS)), F.lit(-1)
     )
-    df = with_user_offset(base, zones)
-    loc = _localized_columns(day_basis, names=("start", "end"))
+    df = _localize(with_user_offset(base, zones), day_basis, names=("start", "end"))
     return df.select(
         "export_id",
         "seq",
         "user_id",
         F.coalesce(F.replace(F.col("activity_type"), F.lit(WORKOUT_PREFIX), F.lit("")), F.lit("")).alias("workout_type"),
-        *_pick(loc, *TIME_COLUMNS),
+        *TIME_COLUMNS,
         F.coalesce(parse_number("duration"), F.lit(0.0)).alias("duration_minutes"),
         F.coalesce(parse_number(last_energy["sum"]), F.lit(0.0)).alias("total_energy_burned"),
         F.coalesce(parse_number(last_distance["sum"]), F.lit(0.0)).alias("total_distance_km"),
@@ -216,15 +205,14 @@ def sleep_records(records: DataFrame, zones: DataFrame, day_basis: str = "local"
         .where(F.col("value").isin(*kept_values))
         .where(~is_blank("start_text"))
     )
-    df = with_user_offset(base, zones)
-    loc = _localized_columns(day_basis, names=("start", "end"))
+    df = _localize(with_user_offset(base, zones), day_basis, names=("start", "end"))
     df = df.select(
         "export_id",
         "seq",
         "user_id",
         _sleep_stage_expr(F.col("value"), 0).alias("sleep_stage"),
         _sleep_stage_expr(F.col("value"), 1).alias("data_type"),
-        *_pick(loc, *TIME_COLUMNS),
+        *TIME_COLUMNS,
         F.coalesce("source_name", F.lit("")).alias("source_name"),
     )
     secs = F.coalesce(duration_seconds(F.col("start_utc"), F.col("end_utc")), F.lit(0)).cast("bigint")
@@ -265,10 +253,7 @@ def sleep_signals(records: DataFrame, zones: DataFrame) -> DataFrame:
     for name, label in SLEEP_SIGNALS:
         signal = F.when(short == name, F.lit(label)) if signal is None else signal.when(short == name, F.lit(label))
     base = records.withColumn("signal", signal).where(F.col("signal").isNotNull())
-    df = with_user_offset(base, zones)
-    off = F.col("_offset")
-    start = parse_time_text(F.col("start_text"), off)
-    end = parse_time_text(F.col("end_text"), off)
+    df = with_parsed_times(with_user_offset(base, zones), ("start", "end"), "_offset")
     return df.select(
         "export_id",
         "seq",
@@ -277,8 +262,8 @@ def sleep_signals(records: DataFrame, zones: DataFrame) -> DataFrame:
         "record_type",
         "value",
         "unit",
-        start["utc"].alias("start_utc"),
-        end["utc"].alias("end_utc"),
+        "start_utc",
+        "end_utc",
         "source_name",
         "source_version",
         "device",

@@ -26,6 +26,9 @@ class Ingested:
     def pinned(self, names=("daily", "sleep", "workouts")) -> "Ingested":
         """A copy whose named tables are checkpointed to the shared folder, for jobs
         that read them many times (for example once per stream micro-batch)."""
+        from vitalflow.session import shared_dir
+
+        shared_dir(self.raw.records.sparkSession)
         out = Ingested(self.raw, self.day_basis)
         for name in names:
             out.__dict__[name] = getattr(self, name).checkpoint(eager=True)

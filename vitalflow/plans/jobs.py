@@ -279,21 +279,26 @@ def predict_intents(spark, folder, model_path: str | None = None):
 # ---------------------------------------------------------------- answers
 
 
+# The answer jobs read the daily, sleep and workout tables from several branches;
+# they are checkpointed once (as a stored load would be read) instead of being
+# re-derived from the raw rows by every branch.
+
+
 def reports_to_json(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    return requests.reports_to_json(Ingested.load(spark, folder, day_basis), as_of)
+    return requests.reports_to_json(Ingested.load(spark, folder, day_basis).pinned(), as_of)
 
 
 def user_report_card(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    return requests.user_report_card(Ingested.load(spark, folder, day_basis), as_of)
+    return requests.user_report_card(Ingested.load(spark, folder, day_basis).pinned(), as_of)
 
 
 def answer_requests(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    ing = Ingested.load(spark, folder, day_basis)
+    ing = Ingested.load(spark, folder, day_basis).pinned()
     return requests.answer_requests(read_table(spark, folder, "health_requests"), ing, as_of)
 
 
 def answer_tool_calls(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    ing = Ingested.load(spark, folder, day_basis)
+    ing = Ingested.load(spark, folder, day_basis).pinned()
     return requests.answer_tool_calls(read_table(spark, folder, "model_replies"), ing, as_of)
 
 
