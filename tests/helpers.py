@@ -33,7 +33,8 @@ def norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        # Structs (DuckDB dicts, Spark rows) compare by field values in order.
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
