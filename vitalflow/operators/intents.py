@@ -9,8 +9,8 @@ Training and scoring are distributed Spark ML stages.
 Labelled messages are scored by cross-fitting: folds are a hash of the stripped
 text, so every logged copy of a question lands in the same fold (identical texts
 always get one prediction), and each labelled message is predicted by the model
-trained on the other folds. Unlabelled messages are predicted by a model trained on all labels.
-Predictions depend only on the text.
+trained on the other folds. Unlabelled messages are scored the same way, so
+predictions depend only on the text.
 """
 
 from __future__ import annotations
@@ -73,26 +73,24 @@ def fit_intent_model(train: DataFrame) -> PipelineModel:
 def predict_intents(messages: DataFrame, labels: DataFrame, model_path: str | None = None) -> DataFrame:
     """One row per distinct message with ``predicted_intent``.
 
-    Labelled messages get their cross-fitted prediction; the rest get the prediction
-    of a model trained on every label, which is saved to ``model_path`` if given.
+    Every message is scored by the model of the fold its text hashes to, trained on
+    the labels of the other folds: labelled messages are thereby cross-fitted, and
+    identical texts always get the same prediction. A model trained on every label
+    is saved to ``model_path`` when given, for routing new messages.
     """
     train = training_set(messages, labels).cache()
     msgs = _prepare(messages.dropDuplicates(["message_id"]).select("message_id", "user_id", "text"))
-    full = fit_intent_model(train)
     if model_path:
-        full.write().overwrite().save(model_path)
-    held_out = []
+        fit_intent_model(train).write().overwrite().save(model_path)
+    scored = []
     for k in range(N_FOLDS):
         fold_model = fit_intent_model(train.where(F.col("_fold") != k))
-        scored = fold_model.transform(train.where(F.col("_fold") == k))
-        held_out.append(scored.select("message_id", _label().alias("predicted_intent")))
-    cross = held_out[0]
-    for part in held_out[1:]:
-        cross = cross.unionByName(part)
-    unlabelled = msgs.join(train.select("message_id"), "message_id", "left_anti")
-    rest = full.transform(unlabelled).select("message_id", _label().alias("predicted_intent"))
-    preds = cross.unionByName(rest)
-    return msgs.select("message_id", "user_id").join(preds, "message_id", "inner")
+        part = fold_model.transform(msgs.where(F.col("_fold") == k))
+        scored.append(part.select("message_id", "user_id", _label().alias("predicted_intent")))
+    out = scored[0]
+    for part in scored[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def cross_fitted_accuracy(messages: DataFrame, labels: DataFrame) -> DataFrame:
