@@ -151,12 +151,17 @@ def extract_tool_calls(replies: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     metric = F.when(is_search, strip_ws(F.element_at(parts, 1))).otherwise(_tool_lookup(F.col("tool"), 1))
-    default_days = _tool_lookup(F.col("tool"), 2)
+    # Without digits, the window (or row limit) defaults by the requested metric, as
+    # the tool table gives it (7 for any other metric).
+    default_days = F.lit(7)
+    for _, tool_metric, days_default in TOOLS:
+        if tool_metric and days_default and days_default != 7:
+            default_days = F.when(metric == tool_metric, F.lit(days_default)).otherwise(default_days)
     days = F.when(
         F.col("tool") == "get_user_timezone", F.lit(None).cast("int")
     ).when(
-        is_search, F.coalesce(first_digits(F.element_at(parts, 2)), F.lit(7))
-    ).otherwise(F.coalesce(first_digits(arg), default_days.cast("int")))
+        is_search, F.coalesce(first_digits(F.element_at(parts, 2)), default_days)
+    ).otherwise(F.coalesce(first_digits(arg), default_days))
     out = parsed.withColumn("status", status)
     ok = F.col("status") == "ok"
     return out.select(

@@ -95,7 +95,8 @@ SELECT message_id, user_id, tool, argument, status,
        THEN {_strip("string_split(argument, ',')[1]")} ELSE tool_metric END AS metric_type,
   CAST(CASE WHEN status <> 'ok' OR tool = 'get_user_timezone' THEN NULL
        WHEN tool = 'search_health_data'
-         THEN coalesce(TRY_CAST(nullif(regexp_extract(string_split(argument, ',')[2], '([0-9]+)', 1), '') AS INT), 7)
+         THEN coalesce(TRY_CAST(nullif(regexp_extract(string_split(argument, ',')[2], '([0-9]+)', 1), '') AS INT),
+                       CASE {_strip("string_split(argument, ',')[1]")} WHEN 'workouts' THEN 10 WHEN 'weight' THEN 30 ELSE 7 END)
        ELSE coalesce(TRY_CAST(nullif(regexp_extract(argument, '([0-9]+)', 1), '') AS INT), default_days) END AS INT) AS days_back
 FROM s
 """

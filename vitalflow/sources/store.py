@@ -60,20 +60,24 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    """Published versions under ``root``, oldest first (empty when none)."""
+def published(spark: SparkSession, root: str) -> DataFrame | None:
+    """One row (``version``) per published version under ``root``; None before the
+    first publication."""
     try:
         markers = spark.read.text(f"{root}/v=*/{MARKER}")
     except Exception as exc:  # the glob matches nothing before the first load
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+            return None
         raise
-    return sorted(r[0] for r in markers.select("value").distinct().collect())
+    return markers.select(F.col("value").alias("version")).distinct()
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = published_versions(spark, root)
-    return versions[-1] if versions else None
+    """The newest published version (versions sort by their timestamp prefix)."""
+    versions = published(spark, root)
+    if versions is None:
+        return None
+    return versions.agg(F.max("version")).first()[0]
 
 
 def read_tables(
