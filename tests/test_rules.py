@@ -169,3 +169,31 @@ def test_intent_labels(spark):
     labels = spark.createDataFrame([(1, "health"), (2, "health"), (3, "fitness"), (4, "fitness"), (5, "health")], "message_id bigint, expected string")
     s = text.score_intents(replies, labels).first()
     assert (s.correct, s.total, s.accuracy_pct) == (3, 4, 75.0)
+
+
+def test_window_with_largest_offsets(spark):
+    import datetime as dt
+
+    from vitalflow.functions.times import parse_time_text
+    from vitalflow.operators import reports
+
+    # Made-up zones: a stored offset of +90 h and one of -90 h.
+    zones = spark.createDataFrame(
+        [(1, None, "far east", "+9000", None), (2, None, "far west", "-9000", None)], schemas.ZONE_SETTINGS
+    )
+    days = [dt.date(2024, 6, 30) + dt.timedelta(days=k) for k in range(-20, 21)]
+    daily = spark.createDataFrame(
+        [(u, d, 1.0) for u in (1, 2) for d in days], "user_id bigint, date date, steps double"
+    )
+    for c in ("active_energy_burned", "basal_energy_burned", "exercise_time_minutes", "distance_walking_km",
+              "avg_heart_rate", "min_heart_rate", "max_heart_rate", "body_mass_kg", "body_mass_index",
+              "body_fat_percentage"):
+        daily = daily.withColumn(c, F.lit(None).cast("double"))
+    rows = reports.trailing_window(daily, zones, "2024-06-30 20:00:00", 7).collect()
+    got = {u: sorted(r.date for r in rows if r.user_id == u) for u in (1, 2)}
+    # 20:00 UTC + 90 h is 2024-07-04 14:00; 20:00 UTC - 90 h is 2024-06-27 02:00.
+    assert got[1] == [dt.date(2024, 6, 27) + dt.timedelta(days=k) for k in range(8)]
+    assert got[2] == [dt.date(2024, 6, 20) + dt.timedelta(days=k) for k in range(8)]
+    recs = spark.createDataFrame([("2024-07-04 02:00:00 -2300", 5400)], "t string, off int")
+    p = parse_time_text(F.col("t"), F.col("off"))
+    assert recs.select(p["local"].cast("date")).first()[0] == dt.date(2024, 7, 8)

@@ -7,6 +7,10 @@ import datetime as _dt
 # Reports are computed as of this instant (UTC) unless a caller passes another.
 DEFAULT_AS_OF = _dt.datetime(2024, 6, 30, 20, 0, 0)
 
+# Largest offset a zone can state: a stored ``±HHMM`` offset reaches 99 h 99 min
+# (overrides stay under 24 h). Window pruning margins are derived from it.
+MAX_OFFSET_MINUTES = 99 * 60 + 99
+
 # "local": a row's day is the user-local calendar day of its start.
 # "utc": the UTC day of an offset-bearing start, the wall day of an offset-free one.
 DAY_BASES = ("local", "utc")

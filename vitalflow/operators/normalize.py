@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import (
     DAY_BASES,
+    MAX_OFFSET_MINUTES,
     DISTANCE_STATS,
     ENERGY_STAT,
     METRIC_TYPES,
@@ -280,6 +281,27 @@ SLEEP_SIGNAL_COLUMNS = (
 )
 
 
+# A row's day differs from the date written at the start of its start text by less
+# than one day (the text's own offset) plus the largest zone offset.
+DAY_SHIFT_MARGIN_DAYS = 1 + -(-MAX_OFFSET_MINUTES // 1440)
+
+
+def near_dates(df: DataFrame, lo, hi) -> DataFrame:
+    """Rows whose start can fall on a day in [lo, hi], chosen from the written date
+    alone (the first ten characters once stripped), before any time is parsed.
+
+    Exact: a dropped row either has no parseable start, so no day, or a day outside
+    [lo, hi]. Reports over a trailing window use it to parse only the rows near
+    their window.
+    """
+    import datetime as _dt
+
+    lo_s = (lo - _dt.timedelta(days=DAY_SHIFT_MARGIN_DAYS)).isoformat()
+    hi_s = (hi + _dt.timedelta(days=DAY_SHIFT_MARGIN_DAYS)).isoformat()
+    written = F.substring(strip_ws("start_text"), 1, 10)
+    return df.where((written >= F.lit(lo_s)) & (written <= F.lit(hi_s)))
+
+
 def quarantine_records(records: DataFrame, workouts: DataFrame) -> DataFrame:
     """Every record or workout the ingest rejects, with the reason.
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.constants import DAILY_MEASURES, DEFAULT_AS_OF
+from vitalflow.constants import DAILY_MEASURES, DEFAULT_AS_OF, MAX_OFFSET_MINUTES
 from vitalflow.functions.rounding import round_half_even
 from vitalflow.functions.times import shift_minutes
 from vitalflow.operators.normalize import user_zones
@@ -39,6 +39,17 @@ def _as_of_date(as_of: _dt.datetime | str) -> _dt.date:
     return as_of.date()
 
 
+# A user's "today" lies within this many days of the as_of date.
+TODAY_MARGIN_DAYS = -(-MAX_OFFSET_MINUTES // 1440)
+
+
+def window_bounds(as_of, days_back: int) -> tuple[_dt.date, _dt.date]:
+    """Literal dates enclosing every user's window: [today - days_back, today] for
+    any zone."""
+    d0 = _as_of_date(as_of)
+    return d0 - _dt.timedelta(days=days_back + TODAY_MARGIN_DAYS), d0 + _dt.timedelta(days=TODAY_MARGIN_DAYS)
+
+
 def period_label(days_back: Column) -> Column:
     return F.concat(F.lit("Last "), days_back.cast("string"), F.lit(" days"))
 
@@ -66,13 +77,11 @@ def trailing_window(
     """Daily rows from today - days_back through today (both ends inclusive), today
     being the as_of date in each user's zone.
 
-    Zone offsets are under a day, so every user's window lies inside a literal range
-    one day wider on each side; that literal bound is applied first so a date-sorted
-    or partitioned store can skip files and row groups.
+    Every user's window lies inside a literal date range (``window_bounds``); that
+    bound is applied first so a date-sorted or partitioned store can skip files and
+    row groups.
     """
-    d0 = _as_of_date(as_of)
-    lo = d0 - _dt.timedelta(days=days_back + 1)
-    hi = d0 + _dt.timedelta(days=1)
+    lo, hi = window_bounds(as_of, days_back)
     pruned = daily.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
     rows = with_today(pruned, zones, as_of)
     rows = rows.where(
@@ -332,11 +341,8 @@ def sleep_in_window(
     sleep: DataFrame, zones: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF, days_back: int = 7
 ) -> DataFrame:
     """Sleep segments whose day lies in each user's trailing window, tagged with days_back."""
-    d0 = _as_of_date(as_of)
-    pruned = sleep.where(
-        (F.col("date") >= F.lit(d0 - _dt.timedelta(days=days_back + 1)))
-        & (F.col("date") <= F.lit(d0 + _dt.timedelta(days=1)))
-    )
+    lo, hi = window_bounds(as_of, days_back)
+    pruned = sleep.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
     rows = with_today(pruned, zones, as_of)
     rows = rows.where((F.col("date") >= F.date_sub(F.col("today"), days_back)) & (F.col("date") <= F.col("today")))
     return rows.drop("today").withColumn("days_back", F.lit(days_back).cast("int"))

@@ -75,6 +75,14 @@ def latest_step_days(spark: SparkSession, folder: str, day_basis: str = "local")
 # ---------------------------------------------------------------- reports
 
 
+def _near(spark, folder, day_basis: str, as_of: AsOf, days_back: int) -> Ingested:
+    """The load restricted to records that can fall in the report window."""
+    raw = ExportTables.load(spark, folder)
+    lo, hi = reports.window_bounds(as_of, days_back)
+    near = ExportTables(normalize.near_dates(raw.records, lo, hi), raw.workouts, raw.zones)
+    return Ingested(near, day_basis)
+
+
 def _window(ing: Ingested, as_of: AsOf, days_back: int) -> DataFrame:
     rows = reports.trailing_window(ing.daily, ing.raw.zones, as_of, days_back)
     return reports.tag_window(rows, days_back)
@@ -83,40 +91,40 @@ def _window(ing: Ingested, as_of: AsOf, days_back: int) -> DataFrame:
 def trailing_window(
     spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"
 ) -> DataFrame:
-    ing = Ingested.load(spark, folder, day_basis)
+    ing = _near(spark, folder, day_basis, as_of, days_back)
     return reports.trailing_window(ing.daily, ing.raw.zones, as_of, days_back)
 
 
 def steps_summary(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.steps_summary(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.steps_summary(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def steps_breakdown(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.steps_breakdown(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.steps_breakdown(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def heart_rate_summary(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.heart_rate_summary(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.heart_rate_summary(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def heart_rate_breakdown(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.heart_rate_breakdown(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.heart_rate_breakdown(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def weight_progress(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 30, day_basis: str = "local"):
-    return reports.weight_progress(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.weight_progress(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def weight_measurements(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 30, day_basis: str = "local"):
-    return reports.weight_measurements(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.weight_measurements(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def activity_summary(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.activity_summary(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.activity_summary(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def activity_breakdown(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.activity_breakdown(_window(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.activity_breakdown(_window(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def recent_workouts(spark, folder, limit: int = 10, day_basis: str = "local"):
@@ -132,12 +140,12 @@ def _sleep_rows(ing: Ingested, as_of: AsOf, days_back: int) -> DataFrame:
 
 
 def daily_sleep(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    rows = _sleep_rows(Ingested.load(spark, folder, day_basis), as_of, days_back)
+    rows = _sleep_rows(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back)
     return reports.daily_sleep(rows).select(*reports.DAILY_SLEEP_COLUMNS)
 
 
 def sleep_summary(spark, folder, as_of: AsOf = DEFAULT_AS_OF, days_back: int = 7, day_basis: str = "local"):
-    return reports.sleep_summary(_sleep_rows(Ingested.load(spark, folder, day_basis), as_of, days_back))
+    return reports.sleep_summary(_sleep_rows(_near(spark, folder, day_basis, as_of, days_back), as_of, days_back))
 
 
 def rolling_step_totals(spark, folder, days_back: int = 7, day_basis: str = "local"):
