@@ -24,14 +24,15 @@ class Ingested:
         return cls(ExportTables.load(spark, folder), day_basis)
 
     def pinned(self, names=("daily", "sleep", "workouts")) -> "Ingested":
-        """A copy whose named tables are checkpointed to the shared folder, for jobs
-        that read them many times (for example once per stream micro-batch)."""
-        from vitalflow.session import shared_dir
+        """A copy whose named tables are written once to the shared checkpoint
+        folder and read back, for jobs that read them many times (several report
+        branches, or once per stream micro-batch)."""
+        from vitalflow.session import stage_table
 
-        shared_dir(self.raw.records.sparkSession)
+        spark = self.raw.records.sparkSession
         out = Ingested(self.raw, self.day_basis)
         for name in names:
-            out.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            out.__dict__[name] = stage_table(spark, getattr(self, name), f"pinned-{name}")
         return out
 
     @cached_property

@@ -62,3 +62,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"vitalflow-{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stage_table(spark: SparkSession, df, label: str):
+    """Write ``df`` once as Parquet to a new folder under the shared checkpoint
+    folder and return it read back: the lineage is cut and later readers scan the
+    columnar copy. Unlike an RDD checkpoint, the plan runs only once."""
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
