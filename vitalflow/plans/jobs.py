@@ -339,3 +339,27 @@ def sleep_analysis_report(spark, folder):
 
     raw = _raw(spark, folder)
     return explore.sleep_analysis_report(raw.records, raw.zones)
+
+
+# ---------------------------------------------------------------- writers
+
+
+def write_reports_json(spark, folder, out: str, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local") -> str:
+    """Every user's report objects as JSON lines under ``out/report=<name>/``."""
+    from vitalflow.sources.sinks import write_json_lines
+
+    return write_json_lines(reports_to_json(spark, folder, as_of, day_basis), out, "json", ["report"])
+
+
+def write_request_answers(spark, folder, out: str, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local") -> str:
+    """Answers to the logged data requests as JSON lines, one object per request."""
+    from pyspark.sql import functions as F
+
+    from vitalflow.sources.sinks import write_json_lines
+
+    answers = answer_requests(spark, folder, as_of, day_basis)
+    obj = F.to_json(
+        F.struct("request_id", "user_id", "metric", "status", F.col("payload_json")),
+        {"ignoreNullFields": "false"},
+    )
+    return write_json_lines(answers.select(obj.alias("json")), out, "json")
