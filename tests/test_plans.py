@@ -64,3 +64,19 @@ def test_json_lines_writers(spark, sf001):
     jobs.write_request_answers(spark, sf001, out2)
     rows = [json.loads(r.value) for r in spark.read.text(out2).collect()]
     assert {"request_id", "user_id", "metric", "status", "payload_json"} <= set(rows[0])
+
+
+def test_daily_totals_add_up_to_raw_sums(spark, odd):
+    from pyspark.sql import functions as F
+
+    from vitalflow.constants import QUANTITY_PREFIX
+
+    metrics = jobs.health_records(spark, odd).where(F.col("date").isNotNull())
+    daily = jobs.daily_summaries(spark, odd)
+    raw = {r.record_type: (r.s, r.n) for r in metrics.groupBy("record_type").agg(F.sum("value").alias("s"), F.countDistinct("user_id", "date").alias("n")).collect()}
+    for suffix, column in (("StepCount", "steps"), ("ActiveEnergyBurned", "active_energy_burned"),
+                           ("DistanceWalkingRunning", "distance_walking_km")):
+        total, days = daily.agg(F.sum(column), F.count(column)).first()
+        s, n = raw[QUANTITY_PREFIX + suffix]
+        assert abs(total - s) <= 1e-6 * max(1.0, abs(s)) and days == n
+    assert daily.count() == metrics.select("user_id", "date").distinct().count()
