@@ -124,3 +124,30 @@ def test_status_rules(spark, ing):
     assert got[3][1] == "bad_days" and got[4][1] == "bad_days"
     assert got[6][1] == "no_data"
     assert got[7] == ("workouts", "ok") and len(got) == 7
+
+
+def test_answers_served_from_a_published_store(spark, sf001):
+    import tempfile
+
+    from vitalflow.plans.ingest import stored_tables
+    from vitalflow.sources import store
+
+    from tests.helpers import assert_same, spark_rows
+
+    root = tempfile.mkdtemp(prefix="served-")
+    ing = Ingested.load(spark, sf001)
+    store.write_version(spark, root, stored_tables(ing))
+    served = Ingested.from_store(spark, root)
+    assert_same(
+        spark_rows(requests.reports_to_json(served, AS_OF)), spark_rows(requests.reports_to_json(ing.pinned(), AS_OF)), "reports"
+    )
+    reqs = spark.read.parquet(f"{sf001}/health_requests.parquet")
+    assert_same(
+        spark_rows(requests.answer_requests(reqs, served, AS_OF)), spark_rows(requests.answer_requests(reqs, ing, AS_OF)), "answers"
+    )
+    replies = spark.read.parquet(f"{sf001}/model_replies.parquet")
+    assert_same(
+        spark_rows(requests.answer_tool_calls(replies, served, AS_OF)),
+        spark_rows(requests.answer_tool_calls(replies, ing, AS_OF)),
+        "tool calls",
+    )

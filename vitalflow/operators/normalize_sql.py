@@ -193,8 +193,8 @@ SELECT user_id, date,
   sum(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierAppleExerciseTime') AS exercise_time_minutes,
   sum(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierDistanceWalkingRunning') AS distance_walking_km,
   avg(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierHeartRate') AS avg_heart_rate,
-  min(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierHeartRate') AS min_heart_rate,
-  max(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierHeartRate') AS max_heart_rate,
+  min(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierHeartRate') + 0.0 AS min_heart_rate,
+  max(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierHeartRate') + 0.0 AS max_heart_rate,
   avg(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierBodyMass') AS body_mass_kg,
   avg(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierBodyMassIndex') AS body_mass_index,
   avg(value) FILTER (WHERE record_type = 'HKQuantityTypeIdentifierBodyFatPercentage') AS body_fat_percentage

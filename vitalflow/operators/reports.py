@@ -56,8 +56,9 @@ def period_label(days_back: Column) -> Column:
 
 def user_today(zones: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """(user_id, today) for configured users: the as_of instant shifted by the user's
-    offset, as a date. Users without a zone row use UTC (see ``today_column``)."""
-    z = user_zones(zones)
+    offset, as a date. ``zones`` is either the raw zone settings or the resolved
+    settings table (with ``offset_minutes``). Users without a row use UTC."""
+    z = zones if "offset_minutes" in zones.columns else user_zones(zones)
     return z.select("user_id", shift_minutes(_as_of_lit(as_of), F.col("offset_minutes")).cast("date").alias("today"))
 
 

@@ -27,7 +27,13 @@ def daily_summaries(metrics: DataFrame) -> DataFrame:
         elif how == "avg":
             aggs.append(F.avg(v).alias(column))
         else:
-            aggs += [F.avg(v).alias("avg_heart_rate"), F.min(v).alias("min_heart_rate"), F.max(v).alias("max_heart_rate")]
+            # Adding 0.0 turns -0.0 into 0.0: min/max over equal zeros would otherwise
+            # return whichever sign arrived first.
+            aggs += [
+                F.avg(v).alias("avg_heart_rate"),
+                (F.min(v) + F.lit(0.0)).alias("min_heart_rate"),
+                (F.max(v) + F.lit(0.0)).alias("max_heart_rate"),
+            ]
     out = metrics.where(F.col("date").isNotNull()).groupBy("user_id", "date").agg(*aggs)
     return out.select("user_id", "date", *[F.col(c).cast("double").alias(c) for c in DAILY_MEASURES])
 

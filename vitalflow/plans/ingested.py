@@ -23,6 +23,22 @@ class Ingested:
     def load(cls, spark: SparkSession, folder: str, day_basis: str = "local") -> "Ingested":
         return cls(ExportTables.load(spark, folder), day_basis)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, root: str, version: str | None = None) -> "Ingested":
+        """The tables of a published load, for reports and answers served from the
+        store (raw export rows are not kept there, so load counts are unavailable)."""
+        from vitalflow.sources import store
+
+        t = store.read_tables(spark, root, version=version)
+        settings = t["user_settings"]
+        raw = ExportTables(records=t["health_records"], workouts=t["workouts"], zones=settings)
+        out = cls(raw, "stored")
+        out.__dict__.update(
+            settings=settings, metrics=t["health_records"], workouts=t["workouts"], sleep=t["sleep_records"],
+            daily=t["daily_summaries"], quarantine=t["quarantine"],
+        )
+        return out
+
     def pinned(self, names=("daily", "sleep", "workouts")) -> "Ingested":
         """A copy whose named tables are written once to the shared checkpoint
         folder and read back, for jobs that read them many times (several report

@@ -63,7 +63,10 @@ def answer_tool_calls(replies: DataFrame, ing: Ingested, as_of: _dt.datetime | s
     )
     asks = c.where(F.col("_status").isNull() & (F.col("metric") != "timezone"))
     payloads = _answer(ing, asks, "message_id", as_of).select("message_id", "payload_json")
-    zones = normalize.resolve_timezones(ing.raw.zones, ing.raw.records, ing.raw.workouts)
+    if "offset_minutes" in ing.raw.zones.columns:
+        zones = ing.settings
+    else:
+        zones = normalize.resolve_timezones(ing.raw.zones, ing.raw.records, ing.raw.workouts)
     zone_json = zones.select(
         "user_id",
         F.to_json(F.struct("timezone_name", "timezone_offset", "offset_minutes"), answers.JSON_OPTIONS).alias("_zone_json"),
@@ -79,7 +82,7 @@ def answer_tool_calls(replies: DataFrame, ing: Ingested, as_of: _dt.datetime | s
 
 def reports_to_json(ing: Ingested, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """(user_id, report, json) for every user and report that has a row."""
-    users = ing.counts.select("user_id")
+    users = ing.settings.select("user_id") if "offset_minutes" in ing.raw.zones.columns else ing.counts.select("user_id")
     asks = answers.user_report_asks(users).withColumn("_key", F.concat_ws(":", F.col("user_id").cast("string"), "report"))
     out = _answer(ing, asks.drop("report"), "_key", as_of, max_limit=10)
     return out.select("user_id", F.col("metric").alias("report"), F.col("payload_json").alias("json"))
