@@ -197,3 +197,15 @@ def test_window_with_largest_offsets(spark):
     recs = spark.createDataFrame([("2024-07-04 02:00:00 -2300", 5400)], "t string, off int")
     p = parse_time_text(F.col("t"), F.col("off"))
     assert recs.select(p["local"].cast("date")).first()[0] == dt.date(2024, 7, 8)
+
+
+def test_default_zone_is_a_parameter(spark):
+    zones = spark.createDataFrame([(1, "UTC+2", None, None, None), (2, "junk", None, None, None)], schemas.ZONE_SETTINGS)
+    recs = spark.createDataFrame([(9, 1, 3)], "export_id bigint, seq bigint, user_id bigint")
+    wks = spark.createDataFrame([], "export_id bigint, seq bigint, user_id bigint")
+    got = {r.user_id: (r.timezone_name, r.timezone_offset, r.offset_minutes, r.zone_source)
+           for r in normalize.resolve_timezones(zones, recs, wks, "UTC-5", -300).collect()}
+    assert got == {1: ("UTC+2", "+0200", 120, "override"), 2: ("UTC-5", "-0500", -300, "default"),
+                   3: ("UTC-5", "-0500", -300, "default")}
+    plain = normalize.resolve_timezones(zones, recs, wks).collect()
+    assert {r.user_id: r.offset_minutes for r in plain} == {1: 120, 2: 0, 3: 0}

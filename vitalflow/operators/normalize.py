@@ -96,24 +96,39 @@ def known_users(*frames: DataFrame) -> DataFrame:
     return users.distinct()
 
 
-def resolve_timezones(zones: DataFrame, records: DataFrame, workouts: DataFrame) -> DataFrame:
-    """One settings row per user found in any input; users without a zone row get UTC."""
+def resolve_timezones(
+    zones: DataFrame,
+    records: DataFrame,
+    workouts: DataFrame,
+    default_name: str = "UTC",
+    default_offset_minutes: int = 0,
+) -> DataFrame:
+    """One settings row per user found in any input. Users without a valid override
+    or stored zone (or without a zone row) get the default zone, UTC unless given."""
     users = known_users(zones, records, workouts)
     z = user_zones(zones)
     out = users.join(z, "user_id", "left")
+    is_default = F.col("zone_source").isNull() | (F.col("zone_source") == "default")
+    offset = F.when(is_default, F.lit(default_offset_minutes)).otherwise(F.col("offset_minutes")).cast("int")
     return out.select(
         "user_id",
-        F.coalesce("timezone_name", F.lit("UTC")).alias("timezone_name"),
-        F.coalesce("timezone_offset", F.lit("+0000")).alias("timezone_offset"),
-        F.coalesce("offset_minutes", F.lit(0)).cast("int").alias("offset_minutes"),
+        F.when(is_default, F.lit(default_name)).otherwise(F.col("timezone_name")).alias("timezone_name"),
+        format_offset(offset).alias("timezone_offset"),
+        offset.alias("offset_minutes"),
         F.coalesce("zone_source", F.lit("default")).alias("zone_source"),
     )
 
 
-def with_user_offset(df: DataFrame, zones: DataFrame) -> DataFrame:
-    """Attach ``_offset`` (the user's offset in minutes, 0 without a zone row)."""
-    z = user_zones(zones).select("user_id", F.col("offset_minutes").alias("_offset"))
-    return df.join(z, "user_id", "left").withColumn("_offset", F.coalesce("_offset", F.lit(0)))
+def with_user_offset(df: DataFrame, zones: DataFrame, default_offset_minutes: int = 0) -> DataFrame:
+    """Attach ``_offset`` (the user's offset in minutes; the default zone's offset,
+    0 unless given, for users without a valid zone)."""
+    z = user_zones(zones).select(
+        "user_id",
+        F.when(F.col("zone_source") == "default", F.lit(default_offset_minutes))
+        .otherwise(F.col("offset_minutes"))
+        .alias("_offset"),
+    )
+    return df.join(z, "user_id", "left").withColumn("_offset", F.coalesce("_offset", F.lit(default_offset_minutes)))
 
 
 def _localize(df: DataFrame, day_basis: str, names=("start", "end", "creation")) -> DataFrame:
