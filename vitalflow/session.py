@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,13 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in a local test session, a fresh local folder is created
-    and registered so that checkpoints and staged tables have a home.
+    a local session may go without: a fresh local folder is then created and
+    registered. On a cluster that folder would be a different one on every machine,
+    so a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(
+                f"spark.checkpoint.dir is not set and the master is {master}: staged tables need a folder "
+                "that every executor shares"
+            )
         root = tempfile.mkdtemp(prefix="vitalflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -56,12 +60,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
-    root = shared_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"vitalflow-{label}-{uuid.uuid4().hex[:12]}")
-    return path
+    """A new, unique folder path under the shared checkpoint folder. A scheme such as
+    ``file:`` or ``hdfs:`` is kept, so the path never falls to the default file system."""
+    return f"{shared_dir(spark).rstrip('/')}/vitalflow-{label}-{uuid.uuid4().hex[:12]}"
 
 
 def stage_table(spark: SparkSession, df, label: str):
