@@ -53,7 +53,10 @@ def exact_duplicates(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
     again = flagged.where("again")
-    grouped = again.join(_groups(again), "digest").select(
+    # A written table has a shuffle of its own, so that adaptive execution can split the
+    # rows of a digest with very many copies.
+    groups = stage_table(spark, _groups(again), "digest-groups")
+    grouped = again.join(groups, "digest").select(
         "doc_id", F.col("best.keep_id").alias("keep_id"), "group_size", "digest"
     )
     return single.unionByName(grouped).select(

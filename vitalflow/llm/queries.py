@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalflow.llm import exact_dedup, licences, mixing
+from vitalflow.llm import exact_dedup, licences, mixing, packing
 from vitalflow.sources.tables import read_table
 
 
@@ -22,3 +24,14 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes that brings each source to its target."""
     return mixing.mix_sources(spark, read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of at most 4096 tokens, sources in even proportions."""
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(spark, docs, word_vocabulary(), with_ids=False)
+
+
+def word_vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
