@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, licences, mixing, packing
+from vitalflow.llm import exact_dedup, language, licences, mixing, packing, topk
 from vitalflow.sources.tables import read_table
 
 
@@ -35,3 +36,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def word_vocabulary() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them; the others are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best other vectors for every vector whose id is divisible by 20."""
+    return topk.top_k(spark, read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
