@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, language, licences, mixing, packing, topk
+from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, topk
 from vitalflow.sources.tables import read_table
 
 
@@ -50,3 +50,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best other vectors for every vector whose id is divisible by 20."""
     return topk.top_k(spark, read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return near_dedup.near_duplicates(spark, read_table(spark, folder, "documents"), words=3, percent=85)

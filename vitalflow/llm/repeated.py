@@ -23,11 +23,11 @@ def cells_for(rows: int, limit: int = MAX_CELLS) -> int:
     return min(limit, max(PAGE, 1 << (16 * max(rows, 1) - 1).bit_length()))
 
 
-def repeated_bits(hashes: DataFrame, cells: int) -> DataFrame:
-    """``(page, bits)`` of the cells on which two or more rows of the one bigint column
-    of ``hashes`` fall."""
+def repeated_bits(hashes: DataFrame, cells: int, least: int = 2) -> DataFrame:
+    """``(page, bits)`` of the cells on which ``least`` or more rows of the one bigint
+    column of ``hashes`` fall. With 1, the bits are a plain filter of the values seen."""
     cell = F.pmod(hashes[0], F.lit(cells))
-    often = hashes.groupBy(cell.alias("cell")).count().where("count > 1")
+    often = hashes.groupBy(cell.alias("cell")).count().where(F.col("count") >= least)
     spot = often.select((F.col("cell") / PAGE).cast("int").alias("page"), (F.col("cell") % PAGE).alias("spot"))
     return spot.repartition("page").groupBy("page").agg(F.bitmap_construct_agg("spot").alias("bits"))
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK = 1 << 21  # bytes of text that are worked on at once; a longer text is a chunk of its own
+TEXT_BITS = 12  # a chunk has at most 2**12 texts
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -39,7 +40,7 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK) -> Iterator[tu
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
+        last = max(first + 1, min(first + (1 << TEXT_BITS), int(np.searchsorted(ends, before + limit, "right"))))
         part = pc.binary_join_element_wise(texts[first:last], *_LINE_END)
         part = pa.concat_arrays([part]) if part.offset else part
         offsets = np.frombuffer(part.buffers()[1], np.int64, len(part) + 1)
