@@ -6,20 +6,25 @@ places have a chunk in which they differ in one place at most (pigeonhole). Leav
 each place of each chunk in turn gives keys of which such a pair shares one, so an
 equality join on keys finds every pair within that distance, and most pairs beyond it.
 
-Pairs are proposals: a link needs the full sets. Copies with the same set count once. Of
-the others, a large group is not spelled out pair by pair. First every document meets the
-one its keys' members agree on, then one chosen by each key, and documents that are
-already connected meet no more. What still shares a key across components is then tested
-in full, in slices, so no link between components is lost.
+Pairs that meet are compared by two bits of each of the signature's minimum hashes, inside
+the join, and those within the distance are proposals: a link needs the full sets.
+
+Copies with the same set count once. Of the others, a large group is not spelled out pair
+by pair. First the members of a key meet the one that shares most keys with others, then
+one chosen by the key, and documents that are already connected meet no more. What is
+then left outside a key's largest component meets all the key's members, so no link
+between components is lost.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -30,13 +35,14 @@ from vitalflow.llm.textbytes import FOLDED, SPACE, TEXT_BITS, chunks, hash_words
 from vitalflow.session import stage_table
 
 CHUNKS, PLACES = 8, 6  # a signature has 48 places; pairs that differ in up to 15 of them are certain to meet
-BITS = 16  # kept of each minimum hash
-SLICE = 64  # documents of one key that meet all its others at once
+BITS = 16  # of a minimum hash that go into a key
+MARKS = 3  # numbers that hold two bits each of 32 minimum hashes
 
+_MARKS = [f"mark_{i}" for i in range(MARKS)]
 _HASH_BITS = np.uint64(64 - TEXT_BITS)
 _rng = np.random.default_rng(7)
-_TURN = _rng.integers(1, 2**63, CHUNKS * PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFT = _rng.integers(1, 2**63, CHUNKS * PLACES, dtype=np.uint64)
+_TURN = _rng.integers(1, 2**63, 32 * MARKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFT = _rng.integers(1, 2**63, 32 * MARKS, dtype=np.uint64)
 _WEIGHT = _rng.integers(1, 2**63, CHUNKS * PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -65,16 +71,26 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.n
         yield packed & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), size
 
 
-def signature_keys(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """A row of keys for each set."""
+def most_differing_bits(percent: int) -> int:
+    """Bits in which the marks of two sets with this similarity differ at most: the mean and
+    almost five standard deviations."""
+    places, apart = 32 * MARKS, 1 - percent / 100
+    return math.ceil(places * apart + 4.8 * math.sqrt(places * apart * (1 - apart) + places * apart / 2))
+
+
+def signature_keys(sets: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of keys and a row of marks for each set."""
     base = mix64(sets)
-    places = [mix64(np.minimum.reduceat(base * t + s, begin)) >> np.uint64(64 - BITS) for t, s in zip(_TURN, _SHIFT, strict=True)]
+    places = [mix64(np.minimum.reduceat(base * t + s, begin)) for t, s in zip(_TURN, _SHIFT, strict=True)]
+    marks = np.zeros((len(begin), MARKS), np.uint64)
+    for i, place in enumerate(places):
+        marks[:, i // 32] |= (place & np.uint64(3)) << np.uint64(2 * (i % 32))
     keys = []
     for c in range(0, CHUNKS * PLACES, PLACES):
-        parts = [places[i] * _WEIGHT[i] for i in range(c, c + PLACES)]
+        parts = [(places[i] >> np.uint64(64 - BITS)) * _WEIGHT[i] for i in range(c, c + PLACES)]
         total = sum(parts[1:], parts[0])
         keys += [mix64(total - part + _SHIFT[c + i]) for i, part in enumerate(parts)]
-    return np.stack(keys, 1)
+    return np.stack(keys, 1), marks
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -82,9 +98,9 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``size``, two halves of the set's digest and ``keys`` of ``(doc_id, text)``. A
-    text without words has size 0 and no keys."""
-    names = ["size", "digest_a", "digest_b"]
+    """``doc_id``, ``size``, two halves of the set's digest, the marks and ``keys`` of
+    ``(doc_id, text)``. A text without words has size 0 and no keys."""
+    names = ["size", "digest_a", "digest_b", *_MARKS]
     schema = StructType([docs.schema["doc_id"], *[StructField(n, LongType()) for n in names], StructField("keys", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +110,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 full = size > 0
                 begin = (np.cumsum(size) - size)[full]
                 halves = np.zeros((2, len(size)), np.uint64)
-                keys = np.zeros((0, CHUNKS * PLACES), np.uint64)
+                keys, marks = np.zeros((0, CHUNKS * PLACES), np.uint64), np.zeros((len(size), MARKS), np.uint64)
                 if len(begin):
                     for i, salt in enumerate(_SHIFT[:2]):
                         halves[i, full] = np.add.reduceat(mix64(sets ^ salt), begin)
-                    keys = signature_keys(sets, begin)
+                    keys, marks[full] = signature_keys(sets, begin)
                 ends = np.concatenate([[0], np.cumsum(full * keys.shape[1])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -106,6 +122,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                         pa.array(size),
                         _longs(halves[0]),
                         _longs(halves[1]),
+                        *[_longs(np.ascontiguousarray(m)) for m in marks.T],
                         pa.ListArray.from_arrays(pa.array(ends), _longs(np.ascontiguousarray(keys).ravel())),
                     ],
                     names=schema.names,
@@ -143,9 +160,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _meetings(members: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of a key's ``hosts`` and its other ``members`` that are in different
-    components and near enough in size to be linked."""
-    hosts = hosts.select(*[F.col(c).alias(f"host_{c}") for c in ("key", "doc_id", "size", "component")])
-    near = 100 * F.least("size", "host_size") >= percent * F.greatest("size", "host_size")
+    components and near enough in size and signature to be linked."""
+    hosts = hosts.select(*[F.col(c).alias(f"host_{c}") for c in ("key", "doc_id", "size", "component", *_MARKS)])
+    apart = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"host_{m}"))) for m in _MARKS), F.lit(0))
+    near = (100 * F.least("size", "host_size") >= percent * F.greatest("size", "host_size")) & (
+        apart <= most_differing_bits(percent)
+    )
     met = members.join(hosts, (F.col("key") == F.col("host_key")) & (F.col("component") != F.col("host_component")) & near)
     pair = F.array_sort(F.array("doc_id", "host_doc_id"))
     return met.select(pair[0].alias("a"), pair[1].alias("b")).distinct()
@@ -171,10 +191,12 @@ def near_duplicates(
     classes = full.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("chosen"))
     classes = stage_table(spark, classes.withColumnRenamed("digest_a", "of_a").withColumnRenamed("digest_b", "of_b"), "classes")
     chosen = full.join(classes.select("chosen"), F.col("doc_id") == F.col("chosen"), "left_semi")
-    keyed = chosen.select("doc_id", "size", F.explode("keys").alias("key"))
+    keyed = chosen.select("doc_id", "size", *_MARKS, F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select(F.col("key").alias("shared_key"), "count")
-    members = keyed.join(shared, F.col("key") == F.col("shared_key")).select("key", "doc_id", "size", "count")
+    members = keyed.join(shared, F.col("key") == F.col("shared_key")).drop("shared_key")
     members = stage_table(spark, members, "members")
+    central = members.groupBy("doc_id").agg(F.sum("count").alias("central")).withColumnRenamed("doc_id", "of_central")
+    members = members.join(central, F.col("doc_id") == F.col("of_central")).drop("of_central", "count")
 
     # Only the texts that share a key are read again for their full sets.
     wanted = members.select("doc_id").distinct()
@@ -184,27 +206,13 @@ def near_duplicates(
     needed = needed.join(wanted, "doc_id", "left_semi")
     sets = stage_table(spark, full_sets(needed, words), "sets").dropDuplicates(["doc_id"])
 
-    links, components, turn = None, None, 0
-    while True:
-        now = members.withColumn("component", F.col("doc_id"))
-        if components is not None:
-            of = components.withColumnRenamed("id", "of_doc").withColumnRenamed("component", "found")
-            now = members.join(of, F.col("doc_id") == F.col("of_doc"), "left")
-            now = now.select(*members.columns, F.coalesce("found", "doc_id").alias("component"))
-        open_keys = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("count").alias("of"))
-        open_keys = open_keys.where("low <> high").select(F.col("key").alias("open_key"), "of")
-        slices = 1
-        if turn >= 2:
-            slices = -(-(open_keys.agg(F.max("of")).first()[0] or 0) // SLICE)
-            if turn - 2 >= slices:
-                break
-        now = stage_table(spark, now.join(open_keys.select("open_key"), F.col("key") == F.col("open_key"), "left_semi"), "open")
-        hosts = _hosts(now, turn)
-        pairs = _meetings(now, hosts, percent)
-        found = stage_table(spark, confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = connected(spark, links)
-        turn += 1
+    now, found = members.withColumn("component", F.col("doc_id")), []
+    for choose in (_most_central, _own_of_key, _outside_largest):
+        now = stage_table(spark, now, "open-keys")
+        links = stage_table(spark, confirmed(_meetings(now, choose(now), percent), sets, percent), "links")
+        found.append(links)
+        components = connected(spark, functools.reduce(DataFrame.unionByName, found))
+        now = _still_open(now, components)
 
     own = F.when(F.col("size") > 0, F.coalesce("component", "chosen")).otherwise(F.col("doc_id"))
     of_class = stage_table(spark, classes.join(components, F.col("chosen") == F.col("id"), "left"), "class-components")
@@ -213,15 +221,34 @@ def near_duplicates(
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _hosts(members: DataFrame, turn: int) -> DataFrame:
-    """Who meets all others of a key: at first the one that comes first in an order common
-    to all keys, then the first in an order of the key's own, then a slice at a time."""
-    if turn >= 2:
-        slices = F.ceil(F.col("count") / SLICE)
-        return members.where(F.pmod(F.xxhash64("key", "doc_id"), slices) == turn - 2)
-    order = F.xxhash64("doc_id") if turn == 0 else F.xxhash64("key", "doc_id")
-    row = F.struct(order.alias("order"), "doc_id", "size", "component")
-    return members.groupBy("key").agg(F.min(row).alias("first")).select("key", "first.doc_id", "first.size", "first.component")
+def _still_open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of keys that have more than one component, with their component."""
+    of = components.withColumnRenamed("id", "of_doc").withColumnRenamed("component", "found")
+    now = members.join(of, F.col("doc_id") == F.col("of_doc"), "left")
+    now = now.withColumn("component", F.coalesce("found", "doc_id")).drop("of_doc", "found")
+    keys = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    keys = keys.where("low <> high").select(F.col("key").alias("open_key"))
+    return now.join(keys, F.col("key") == F.col("open_key"), "left_semi")
+
+
+def _first_of_key(members: DataFrame, *order: Column) -> DataFrame:
+    row = F.struct(*[c.alias(f"order_{i}") for i, c in enumerate(order)], *members.columns)
+    return members.groupBy(F.col("key").alias("of_key")).agg(F.min(row).alias("first")).select("first.*")
+
+
+def _most_central(members: DataFrame) -> DataFrame:
+    return _first_of_key(members, -F.col("central"), F.xxhash64("doc_id"))
+
+
+def _own_of_key(members: DataFrame) -> DataFrame:
+    return _first_of_key(members, F.xxhash64("key", "doc_id"))
+
+
+def _outside_largest(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("key", "component").count()
+    largest = sizes.groupBy(F.col("key").alias("of_key")).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    joined = members.join(largest, F.col("key") == F.col("of_key"))
+    return joined.where("component <> largest").select(*members.columns)
 
 
 def drop_near_duplicates(
