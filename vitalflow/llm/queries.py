@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, topk
+from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, topk
 from vitalflow.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_dedup.near_duplicates(spark, read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage of 20 words or more."""
+    return passages.remove_repeated_passages(spark, read_table(spark, folder, "documents"), with_text=False)
