@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from vitalflow.llm.columns import column, uniform
+from vitalflow.llm.columns import column, free_name, uniform
 from vitalflow.llm.textbytes import chunks
 
 # Languages of a family; a language that is not listed is a family of its own.
@@ -174,25 +174,36 @@ def fit_languages(
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1)."""
-    body = column(docs, text)
-    asked = docs.select(column(docs, doc_id).alias("doc_id"), F.when(body.rlike(r"\p{L}"), body).alias("text"))
-    schema = StructType([asked.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    asked = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
+    return _labelled(asked, model, "text", ["doc_id"], ["lang_pred", "score"])
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` without the texts that have no language."""
+    name, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
+    found = _labelled(docs, model, text, docs.columns, [name, score])
+    return found.where(F.col(name) != UNKNOWN).drop(name, score)
+
+
+def _labelled(docs: DataFrame, model: LanguageModel, text: str, kept: list[str], names: list[str]) -> DataFrame:
+    """The ``kept`` columns of ``docs``, and the language and score under ``names``."""
+    silent = free_name(docs, "silent")
+    asked = docs.withColumn(silent, ~F.coalesce(column(docs, text).rlike(r"\p{L}"), F.lit(False)))
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(names[0], StringType()), StructField(names[1], DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = [np.zeros(0, object)], [np.zeros(0)]
-            for rows in features(batch["text"]) if model.families else ():
+            for rows in features(batch[text]) if model.families else ():
                 language, score = model.predict(rows)
                 languages.append(language)
                 scores.append(score)
-            silent = batch["text"].is_null().to_numpy(zero_copy_only=False) | (not model.families)
-            language = np.full(len(silent), UNKNOWN, object)
-            score = np.zeros(len(silent))
+            none = batch[silent].to_numpy(zero_copy_only=False) | (not model.families)
+            language, score = np.full(len(none), UNKNOWN, object), np.zeros(len(none))
             if model.families:
-                language = np.where(silent, UNKNOWN, np.concatenate(languages))
-                score = np.where(silent, 0.0, np.concatenate(scores))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(language, pa.string()), pa.array(score, pa.float64())], names=schema.names
-            )
+                language = np.where(none, UNKNOWN, np.concatenate(languages))
+                score = np.where(none, 0.0, np.concatenate(scores))
+            columns = [*(batch[c] for c in kept), pa.array(language, pa.string()), pa.array(score, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return asked.mapInArrow(run, schema)

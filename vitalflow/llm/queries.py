@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, topk
+from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, topk, wordpieces
 from vitalflow.sources.tables import read_table
 
 
@@ -60,3 +60,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat an earlier passage of 20 words or more."""
     return passages.remove_repeated_passages(spark, read_table(spark, folder, "documents"), with_text=False)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy word-piece counts of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return wordpieces.token_counts(read_table(spark, folder, "documents"), model)
