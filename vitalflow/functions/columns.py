@@ -40,9 +40,11 @@ def is_blank(c: Column | str) -> Column:
 
 
 def number_or_null(c: Column | str) -> Column:
-    """The text as a double when it is an ASCII decimal number once stripped, else null."""
+    """The text as a double when it is an ASCII decimal number once stripped, else null.
+    A number too large for a double (``1e400``) is null, not infinity."""
     s = strip_ws(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_number(c: Column | str, missing: float = 0.0) -> Column:

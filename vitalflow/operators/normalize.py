@@ -29,7 +29,7 @@ from vitalflow.functions.columns import is_blank, parse_number, short_type_name,
 from vitalflow.functions.times import duration_seconds, with_parsed_times
 
 OVERRIDE_PATTERN = r"^UTC([+-])([0-9]{1,2})(:([0-9]{2}))?"
-STORED_OFFSET_PATTERN = r"^([+-])([0-9]{2})([0-9]{2})$"
+STORED_OFFSET_PATTERN = r"^([+-])([0-9]{2})([0-9]{2})\z"
 
 
 def _check_day_basis(day_basis: str) -> None:

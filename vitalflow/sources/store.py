@@ -28,6 +28,10 @@ class MissingTablesError(RuntimeError):
     pass
 
 
+# Tasks that share the rows of one month; adaptive execution joins small ones.
+USER_BUCKETS = 32
+
+
 def new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -36,7 +40,7 @@ def write_table(df: DataFrame, path: str, partition_by_month: bool) -> None:
     if partition_by_month:
         df = df.withColumn("month", F.date_format("date", "yyyy-MM"))
         (
-            df.repartition("month")
+            df.repartition("month", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
             .sortWithinPartitions("user_id", "date")
             .write.mode("errorifexists")
             .partitionBy("month")

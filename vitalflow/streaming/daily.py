@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalflow.operators.normalize import health_records
 from vitalflow.plans.upsert import DailyStore, partial_aggregates
+from vitalflow.streaming.checkpoint import checkpoint_id
 
 
 def start_daily_stream(
@@ -33,7 +34,7 @@ def start_daily_stream(
     metrics = health_records(source, zones, day_basis)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        daily_store.merge(partial_aggregates(batch), [f"batch-{batch_id}"])
+        daily_store.merge(partial_aggregates(batch), [f"{checkpoint_id(spark, checkpoint)}-{batch_id}"])
 
     writer = metrics.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if query_name:

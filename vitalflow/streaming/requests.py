@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalflow.constants import DEFAULT_AS_OF
 from vitalflow.plans.ingested import Ingested
 from vitalflow.plans.requests import answer_requests
+from vitalflow.streaming.checkpoint import checkpoint_id
 
 
 def start_request_stream(
@@ -34,7 +35,7 @@ def start_request_stream(
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         answers = answer_requests(batch, pinned, as_of)
-        answers.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        answers.write.mode("overwrite").parquet(f"{out_dir}/batch={checkpoint_id(spark, checkpoint)}-{batch_id}")
 
     writer = deduped.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -54,4 +55,4 @@ def run_request_stream(
     schema = spark.read.parquet(source_dir).schema
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     start_request_stream(spark, source, ing, out_dir, checkpoint, as_of).awaitTermination()
-    return spark.read.parquet(out_dir).drop("batch")
+    return spark.read.parquet(out_dir).drop("batch").dropDuplicates(["request_id"])
