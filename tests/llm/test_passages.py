@@ -44,5 +44,15 @@ def test_matches_a_scan_in_order(spark, crowd):
     assert got == expected(rows, 20)
 
 
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_repeated_rows_are_not_earlier_than_themselves(spark, crowd):
+    rng = random.Random(5)
+    shared = prose(rng, 50)
+    rows = [(i, f"{prose(rng, 9)} {shared} {prose(rng, i % 4)}", "s") for i in range(40)]
+    got = remove_repeated_passages(spark, frame(spark, rows + rows), crowd=crowd).collect()
+    assert len(got) == 80
+    assert {tuple(r) for r in got} == set(expected(rows, 20).values())
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark, frame(spark, [])).count() == 0

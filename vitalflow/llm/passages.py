@@ -8,13 +8,20 @@ brings equal windows together.
 
 Most minimisers occur once and prove that their windows do, too: a first pass over the
 minimisers alone finds which may repeat (:mod:`vitalflow.llm.repeated`), and only
-their runs are shuffled. A minimiser with more than ``crowd`` runs, as of a passage in a
-third of all documents, has no bucket. Its windows are dealt out by their own hash and
-reduced to the first place of each before they move.
+their runs are shuffled.
+
+A minimiser with more than ``crowd`` runs, as of a passage in a third of all documents, has
+no bucket. Of its equal runs only the first goes on: the others repeat it as a whole. If too
+many different ones are left, each is cut in two by where the minimiser stands in the
+window. All windows of a half share more words around the minimiser, and these deal the
+halves out anew. Equal windows always meet, and a run that differs from all others around
+its minimiser drops out early. After a few cuts a half is one window, of which no two
+different ones share a key.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 from itertools import compress
@@ -56,11 +63,13 @@ def _sliding_least(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def packed_runs(docs: DataFrame, window: int, with_words: bool) -> DataFrame:
-    """``minimiser`` and, if asked for, ``doc_id``, ``start`` (word number) and ``words`` (64-bit
-    hashes) of every run of windows of ``(doc_id, text)`` that share a minimiser."""
+    """``minimiser`` and, if asked for, ``doc_id``, ``start`` (word number), ``pivot`` (words before the
+    minimiser) and ``words`` (64-bit hashes) of every run of windows of ``(doc_id, text)`` that
+    share a minimiser."""
     schema = StructType([StructField("minimiser", LongType())])
     if with_words:
-        schema = StructType([*schema, docs.schema["doc_id"], StructField("start", LongType()), StructField("words", BinaryType())])
+        places = [StructField(n, LongType()) for n in ("start", "pivot")]
+        schema = StructType([*schema, docs.schema["doc_id"], *places, StructField("words", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +106,8 @@ def packed_runs(docs: DataFrame, window: int, with_words: bool) -> DataFrame:
                         pa.large_binary(), len(at), [None, pa.py_buffer(edge * 8), pa.py_buffer(words)]
                     )
                     own = batch["doc_id"].take(pa.array(row + text[at]))
-                    columns += [own, pa.array(at - begin[text[at]]), packed.cast(pa.binary())]
+                    pivot = place[at].astype(np.int64) - at
+                    columns += [own, pa.array(at - begin[text[at]]), pa.array(pivot), packed.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
@@ -124,6 +134,54 @@ def _spans(row: np.ndarray, start: np.ndarray, ids: pa.ChunkedArray, window: int
     return pa.table({"doc_id": ids.take(pa.array(row[first])), "start": start[first], "end": start[last] + window})
 
 
+def _halves(runs: DataFrame, window: int) -> DataFrame:
+    """Packed runs cut in two. ``low`` and ``high`` bound the words that a run's windows have before
+    the minimiser; ``key`` is a hash of the words that all windows between these bounds share."""
+    middle = F.floor((F.col("low") + F.col("high")) / 2)
+    halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    cut = runs.withColumn("half", F.explode(halves)).withColumns({"low": F.col("half.low"), "high": F.col("half.high")})
+    last = F.length("words") / 8 - window
+    cut = cut.withColumns(
+        {"from": F.greatest(F.lit(0), F.col("pivot") - F.col("high")), "to": F.least(last, F.col("pivot") - F.col("low")).cast("long")}
+    ).where("from <= to")
+    some = lambda first, length: F.substring("words", (first * 8 + 1).cast("int"), (length * 8).cast("int"))
+    cut = cut.withColumns(
+        {
+            "words": some(F.col("from"), F.col("to") - F.col("from") + window),
+            "start": F.col("start") + F.col("from"),
+            "pivot": F.col("pivot") - F.col("from"),
+        }
+    )
+    shared = some(F.col("pivot") - F.col("low"), window - F.col("high") + F.col("low"))
+    return cut.withColumn("key", F.xxhash64("key", "low", shared)).drop("half", "from", "to")
+
+
+def _thinned(spark: SparkSession, runs: DataFrame, window: int, crowd: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """For runs of crowded minimisers, the spans of those that repeat another as a whole, and the
+    runs that are left to compare, at most ``crowd`` with one key."""
+    spans, calm = [], []
+    bounds = {"low": F.lit(0).cast("long"), "high": F.lit(window - SEED).cast("long")}
+    runs = stage_table(spark, runs.withColumnRenamed("minimiser", "key").withColumns(bounds), "crowded-runs")
+    while not runs.isEmpty():
+        digest = F.xxhash64("words")
+        # A null id comes last: it is not before any other.
+        row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "start", "pivot", "low", "high", "words")
+        first = runs.groupBy(F.col("key").alias("of_key"), digest.alias("digest")).agg(F.min(row).alias("first"), F.count("*").alias("n"))
+        first = stage_table(spark, first, "first-runs")
+        repeated = first.where("n > 1").select("of_key", "digest", "first.doc_id", "first.start").toDF("of_key", "digest", "of_doc", "of_start")
+        later = runs.join(repeated, (F.col("key") == F.col("of_key")) & (digest == F.col("digest")))
+        later = later.where(~(F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("start") == F.col("of_start"))))
+        spans.append(later.select("doc_id", "start", (F.col("start") + F.length("words") / 8).cast("long").alias("end")))
+        many = first.groupBy("of_key").count().where("count > 1").toDF("many_key", "many")
+        left = first.select(F.col("of_key").alias("key"), "first.*").drop("unnamed")
+        left = left.join(stage_table(spark, many, "crowded-keys"), F.col("key") == F.col("many_key")).drop("many_key")
+        left = stage_table(spark, left, "distinct-runs")
+        again = (F.col("many") > crowd) & (F.col("low") < F.col("high"))
+        calm.append(left.where(~again).select("key", "doc_id", "start", "words"))
+        runs = stage_table(spark, _halves(left.where(again).drop("many"), window), "crowded-runs")
+    return spans, calm
+
+
 def repeated_spans(spark: SparkSession, texts: DataFrame, window: int, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, start, end)``: word ranges of ``(doc_id, text)`` that repeat an earlier passage. A
     document may have several, which may overlap."""
@@ -141,33 +199,21 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, window: int, crowd: in
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         row, start, a, b = _windows(table, window)
         order = np.lexsort((np.arange(len(a)), b, a))
-        same = (a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1])
-        later = np.sort(order[1:][same])
+        fresh = np.ones(len(a), bool)
+        fresh[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
+        first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(a)), 0))]
+        # A row that is there twice is not earlier than itself.
+        own = table["doc_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()[row]
+        later = np.sort(order[(own[order] != own[first]) | (start[order] != start[first])])
         return _spans(row[later], start[later], table["doc_id"], window)
 
-    quiet = moving.join(crowds, moving["minimiser"] == crowds["crowded"], "left_anti")
-    bucket = F.pmod(F.xxhash64("minimiser"), F.lit(buckets))
-    spans = quiet.groupBy(bucket.alias("bucket")).applyInArrow(sort_bucket, schema)
-    if crowds.isEmpty():
-        return spans
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            row, start, a, b = _windows(table, window)
-            own = table["doc_id"].combine_chunks().take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [own, pa.array(start), pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["doc_id", "start", "a", "b"]
-            )
-
     loud = moving.join(crowds, moving["minimiser"] == crowds["crowded"], "left_semi")
-    apart = StructType([texts.schema["doc_id"], *[StructField(n, LongType()) for n in ("start", "a", "b")]])
-    places = stage_table(spark, loud.select("doc_id", "start", "words").mapInArrow(split, apart), "crowd-windows")
-    first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = stage_table(spark, first.select(F.col("a").alias("of_a"), F.col("b").alias("of_b"), "first"), "crowd-firsts")
-    later = places.join(first, (F.col("a") == F.col("of_a")) & (F.col("b") == F.col("of_b")))
-    later = later.where(F.struct("doc_id", "start") != F.col("first"))
-    return spans.unionByName(later.select("doc_id", "start", (F.col("start") + window).alias("end")))
+    quiet = moving.join(crowds, moving["minimiser"] == crowds["crowded"], "left_anti")
+    quiet = quiet.select(F.col("minimiser").alias("key"), "doc_id", "start", "words")
+    spans, calm = ([], []) if crowds.isEmpty() else _thinned(spark, loud, window, crowd)
+    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
+    sorted_spans = functools.reduce(DataFrame.unionByName, calm, quiet).groupBy(bucket.alias("bucket")).applyInArrow(sort_bucket, schema)
+    return functools.reduce(DataFrame.unionByName, spans, sorted_spans)
 
 
 def remove_repeated_passages(
