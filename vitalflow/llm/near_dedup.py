@@ -13,7 +13,9 @@ Copies with the same set count once. Of the others, a large group is not spelled
 by pair. First the members of a key meet the one that shares most keys with others, then
 one chosen by the key, and documents that are already connected meet no more. What is
 then left outside a key's largest component meets all the key's members, so no link
-between components is lost.
+between components is lost. Before that, the few holders of each rare shingle meet. All other
+pairs can share frequent shingles only, and counting these rules out most pairs of a group
+of edited copies that are alike, but not alike enough.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from vitalflow.session import stage_table
 
 CHUNKS, PLACES = 8, 6  # a signature has 48 places; pairs that differ in up to 15 of them are certain to meet
 BITS = 16  # of a minimum hash that go into a key
+RARE = 8  # documents that have a rare shingle, at most
 MARKS = 3  # numbers that hold two bits each of 32 minimum hashes
 
 _MARKS = [f"mark_{i}" for i in range(MARKS)]
@@ -160,17 +163,31 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _meetings(members: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of a key's ``hosts`` and its other ``members`` that are in different
-    components and near enough in size and signature to be linked."""
-    hosts = hosts.select(*[F.col(c).alias(f"host_{c}") for c in ("key", "doc_id", "size", "component", *_MARKS)])
+    components and near enough in size and signature to be linked. ``common`` is the most
+    shingles that a document can share."""
+    hosts = hosts.select(*[F.col(c).alias(f"host_{c}") for c in ("key", "doc_id", "size", "common", "component", *_MARKS)])
     apart = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"host_{m}"))) for m in _MARKS), F.lit(0))
-    near = (100 * F.least("size", "host_size") >= percent * F.greatest("size", "host_size")) & (
-        apart <= most_differing_bits(percent)
-    )
+    common = F.least("common", "host_common")
+    near = (100 * common >= percent * (F.col("size") + F.col("host_size") - common)) & (apart <= most_differing_bits(percent))
     met = members.join(hosts, (F.col("key") == F.col("host_key")) & (F.col("component") != F.col("host_component")) & near)
     pair = F.array_sort(F.array("doc_id", "host_doc_id"))
     return met.select(pair[0].alias("a"), pair[1].alias("b")).distinct()
 
 
+def _by_rarity(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members of rare shingles, with the shingle as key; and ``members`` with ``common`` lowered to
+    their frequent shingles, without those that have too few of them for any link."""
+    docs = members.drop("key").distinct()
+    each = sets.join(docs, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("key"))
+    few = each.groupBy(F.col("key").alias("few_key")).agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    rare = stage_table(spark, each.join(few, F.col("key") == F.col("few_key")).drop("few_key"), "rare-shingles")
+    own = rare.groupBy(F.col("doc_id").alias("of_rare")).agg(F.count("*").alias("rare"))
+    rest = members.join(own, F.col("doc_id") == F.col("of_rare"), "left")
+    rest = rest.withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0))).drop("of_rare", "rare")
+    rest = rest.where(100 * F.col("common") >= percent * F.col("size"))
+    return rare.where("holders > 1").drop("holders").join(docs, "doc_id"), stage_table(spark, rest, "last-keys")
+
+
 def near_duplicates(
     spark: SparkSession,
     docs: DataFrame,
@@ -206,10 +223,15 @@ def near_duplicates(
     needed = needed.join(wanted, "doc_id", "left_semi")
     sets = stage_table(spark, full_sets(needed, words), "sets").dropDuplicates(["doc_id"])
 
-    now, found = members.withColumn("component", F.col("doc_id")), []
+    now, found = members.withColumns({"component": F.col("doc_id"), "common": F.col("size")}), []
     for choose in (_most_central, _own_of_key, _outside_largest):
         now = stage_table(spark, now, "open-keys")
-        links = stage_table(spark, confirmed(_meetings(now, choose(now), percent), sets, percent), "links")
+        if choose is _outside_largest:
+            rare, now = _by_rarity(spark, now, sets, percent)
+            met = _meetings(rare, rare, percent).unionByName(_meetings(now, choose(now), percent)).distinct()
+        else:
+            met = _meetings(now, choose(now), percent)
+        links = stage_table(spark, confirmed(met, sets, percent), "links")
         found.append(links)
         components = connected(spark, functools.reduce(DataFrame.unionByName, found))
         now = _still_open(now, components)
