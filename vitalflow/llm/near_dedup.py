@@ -152,26 +152,27 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` with ``100 * intersection >= percent * union`` of their sets."""
+    """The rows of ``pairs`` whose ``a`` and ``b`` have ``100 * intersection >= percent * union`` of their sets."""
     left = sets.select(F.col("doc_id").alias("of_a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("of_b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, F.col("a") == F.col("of_a")).join(right, F.col("b") == F.col("of_b"))
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     union = F.size("set_a") + F.size("set_b") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
+    return both.where(100 * common >= percent * union).select(*pairs.columns)
 
 
 def _meetings(members: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of a key's ``hosts`` and its other ``members`` that are in different
-    components and near enough in size and signature to be linked. ``common`` is the most
-    shingles that a document can share."""
+    components and near enough in size and signature to be linked, with these components.
+    ``common`` is the most shingles that a document can share."""
     hosts = hosts.select(*[F.col(c).alias(f"host_{c}") for c in ("key", "doc_id", "size", "common", "component", *_MARKS)])
     apart = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"host_{m}"))) for m in _MARKS), F.lit(0))
     common = F.least("common", "host_common")
     near = (100 * common >= percent * (F.col("size") + F.col("host_size") - common)) & (apart <= most_differing_bits(percent))
     met = members.join(hosts, (F.col("key") == F.col("host_key")) & (F.col("component") != F.col("host_component")) & near)
-    pair = F.array_sort(F.array("doc_id", "host_doc_id"))
-    return met.select(pair[0].alias("a"), pair[1].alias("b")).distinct()
+    host = F.struct(F.col("host_doc_id").alias("doc_id"), F.col("host_component").alias("component"))
+    pair = F.array_sort(F.array(F.struct("doc_id", "component"), host))
+    return met.select(pair[0].alias("a"), pair[1].alias("b")).select("a.*", "b.*").toDF("a", "of", "b", "to").distinct()
 
 
 def _by_rarity(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -223,7 +224,8 @@ def near_duplicates(
     needed = needed.join(wanted, "doc_id", "left_semi")
     sets = stage_table(spark, full_sets(needed, words), "sets").dropDuplicates(["doc_id"])
 
-    now, found = members.withColumns({"component": F.col("doc_id"), "common": F.col("size")}), []
+    # Each turn merges the components of the turn before, so only links between these are left to follow.
+    now, merges = members.withColumns({"component": F.col("doc_id"), "common": F.col("size")}), []
     for choose in (_most_central, _own_of_key, _outside_largest):
         now = stage_table(spark, now, "open-keys")
         if choose is _outside_largest:
@@ -232,22 +234,26 @@ def near_duplicates(
         else:
             met = _meetings(now, choose(now), percent)
         links = stage_table(spark, confirmed(met, sets, percent), "links")
-        found.append(links)
-        components = connected(spark, functools.reduce(DataFrame.unionByName, found))
-        now = _still_open(now, components)
+        merges.append(connected(spark, links.select("of", "to")))
+        now = _still_open(_merged(now, merges[-1]))
 
-    own = F.when(F.col("size") > 0, F.coalesce("component", "chosen")).otherwise(F.col("doc_id"))
-    of_class = stage_table(spark, classes.join(components, F.col("chosen") == F.col("id"), "left"), "class-components")
+    own = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    of_class = functools.reduce(_merged, merges, classes.withColumn("component", F.col("chosen")))
+    of_class = stage_table(spark, of_class, "class-components")
     joined = signed.join(of_class, (F.col("digest_a") == F.col("of_a")) & (F.col("digest_b") == F.col("of_b")), "left")
     out = joined.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _still_open(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of keys that have more than one component, with their component."""
-    of = components.withColumnRenamed("id", "of_doc").withColumnRenamed("component", "found")
-    now = members.join(of, F.col("doc_id") == F.col("of_doc"), "left")
-    now = now.withColumn("component", F.coalesce("found", "doc_id")).drop("of_doc", "found")
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """``rows`` with the component that theirs is now part of."""
+    merges = merges.toDF("merged", "into")
+    joined = rows.join(merges, F.col("component") == F.col("merged"), "left")
+    return joined.withColumn("component", F.coalesce("into", "component")).drop("merged", "into")
+
+
+def _still_open(now: DataFrame) -> DataFrame:
+    """The members of keys that have more than one component."""
     keys = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     keys = keys.where("low <> high").select(F.col("key").alias("open_key"))
     return now.join(keys, F.col("key") == F.col("open_key"), "left_semi")
