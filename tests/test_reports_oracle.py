@@ -23,6 +23,8 @@ CASES = [
     ("latest_step_days", sql.LATEST_STEP_DAYS_SQL),
     ("dataset_summary", sql.DATASET_SUMMARY_SQL),
     ("rolling_step_totals", sql.ROLLING_STEP_TOTALS_SQL),
+    ("weekly_step_trend", sql.WEEKLY_STEP_TREND_SQL),
+    ("year_comparison", sql.YEAR_COMPARISON_SQL),
 ]
 
 

@@ -378,3 +378,53 @@ def rolling_step_totals(daily: DataFrame, days_back: int = 7) -> DataFrame:
         F.col("days_with_data").cast("bigint").alias("days_with_data"),
         round_half_even(F.col("total_steps") / F.col("days_with_data"), 0).alias("average_steps"),
     )
+
+
+# ---------------------------------------------------------------- trends
+
+
+def weekly_step_trend(daily: DataFrame) -> DataFrame:
+    """Steps per user and ISO week (Monday to Sunday) with the change from the calendar
+    week just before, null when that week has no steps. Weeks without steps give no row."""
+    monday = F.date_sub(F.next_day("date", "Mon"), 7)
+    days = daily.where(F.col("steps").isNotNull()).withColumn("week_start", monday)
+    weeks = days.groupBy("user_id", "week_start").agg(
+        F.sum("steps").alias("total_steps"), F.count(F.lit(1)).alias("days_with_data")
+    )
+    earlier = Window.partitionBy("user_id").orderBy("week_start")
+    follows = F.lag("week_start").over(earlier) == F.date_sub("week_start", 7)
+    return weeks.select(
+        "user_id",
+        "week_start",
+        F.extract(F.lit("YEAROFWEEK"), F.col("week_start")).cast("int").alias("iso_year"),
+        F.weekofyear("week_start").cast("int").alias("iso_week"),
+        "total_steps",
+        "days_with_data",
+        F.when(follows, F.col("total_steps") - F.lag("total_steps").over(earlier)).alias("change"),
+    )
+
+
+TWO_YEARS = 731  # days from 1 January of the year before to any day of this year, at most
+
+
+def year_comparison(daily: DataFrame, zones: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per user and daily measure, the days with a value and their mean this year so far
+    and over the same dates of the year before. A measure without a value in either span
+    gives no row."""
+    lo, hi = window_bounds(as_of, TWO_YEARS)
+    rows = with_today(daily.where(F.col("date").between(F.lit(lo), F.lit(hi))), zones, as_of)
+    start = F.trunc("today", "year")
+    # Twelve months before 29 February is 28 February.
+    this_year = F.col("date").between(start, F.col("today"))
+    last_year = F.col("date").between(F.add_months(start, -12), F.add_months("today", -12))
+    rows = rows.select("user_id", this_year.alias("this_year"), last_year.alias("last_year"), *DAILY_MEASURES)
+    values = rows.unpivot(["user_id", "this_year", "last_year"], list(DAILY_MEASURES), "measure", "value")
+    values = values.where("value IS NOT NULL AND (this_year OR last_year)")
+    now, before = (F.when(F.col(span), F.col("value")) for span in ("this_year", "last_year"))
+    out = values.groupBy("user_id", "measure").agg(
+        F.count(now).alias("this_year_days"),
+        F.count(before).alias("last_year_days"),
+        F.avg(now).alias("this_year_mean"),
+        F.avg(before).alias("last_year_mean"),
+    )
+    return out.withColumn("change", F.col("this_year_mean") - F.col("last_year_mean"))

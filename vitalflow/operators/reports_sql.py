@@ -171,3 +171,28 @@ FROM daily a JOIN daily b ON a.user_id = b.user_id AND b.date BETWEEN a.date - I
 WHERE a.steps IS NOT NULL AND b.steps IS NOT NULL
 GROUP BY a.user_id, a.date
 """
+
+WEEKLY_STEP_TREND_SQL = f"""
+WITH daily AS ({DAILY_SUMMARIES_SQL}),
+weeks AS (
+  SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start, sum(steps) AS total_steps, count(*) AS days
+  FROM daily WHERE steps IS NOT NULL GROUP BY ALL
+)
+SELECT w.user_id, w.week_start, CAST(isoyear(w.week_start) AS INT) AS iso_year, CAST(week(w.week_start) AS INT) AS iso_week,
+  w.total_steps, CAST(w.days AS BIGINT) AS days_with_data, w.total_steps - b.total_steps AS change
+FROM weeks w LEFT JOIN weeks b ON b.user_id = w.user_id AND b.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+YEAR_COMPARISON_SQL = _window(0) + """,
+spans AS (
+  SELECT d.* EXCLUDE (date), d.date BETWEEN date_trunc('year', t.today) AND t.today AS this_year,
+    d.date BETWEEN date_trunc('year', t.today) - INTERVAL 1 YEAR AND t.today - INTERVAL 1 YEAR AS last_year
+  FROM daily d JOIN today t USING (user_id)
+),
+long AS (UNPIVOT spans ON COLUMNS(* EXCLUDE (user_id, this_year, last_year)) INTO NAME measure VALUE value)
+SELECT user_id, measure, CAST(count(*) FILTER (this_year) AS BIGINT) AS this_year_days,
+  CAST(count(*) FILTER (last_year) AS BIGINT) AS last_year_days,
+  avg(value) FILTER (this_year) AS this_year_mean, avg(value) FILTER (last_year) AS last_year_mean,
+  avg(value) FILTER (this_year) - avg(value) FILTER (last_year) AS change
+FROM long WHERE this_year OR last_year GROUP BY user_id, measure
+"""

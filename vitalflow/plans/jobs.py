@@ -152,6 +152,15 @@ def rolling_step_totals(spark, folder, days_back: int = 7, day_basis: str = "loc
     return reports.rolling_step_totals(Ingested.load(spark, folder, day_basis).daily, days_back)
 
 
+def weekly_step_trend(spark, folder, day_basis: str = "local"):
+    return reports.weekly_step_trend(Ingested.load(spark, folder, day_basis).daily)
+
+
+def year_comparison(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
+    near = _near(spark, folder, day_basis, as_of, reports.TWO_YEARS)
+    return reports.year_comparison(near.daily, near.raw.zones, as_of)
+
+
 # ---------------------------------------------------------------- profiling
 
 
