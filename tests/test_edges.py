@@ -1,14 +1,18 @@
 """Values and restarts that once gave wrong results."""
 
 import datetime as dt
+import re
+import zipfile
 
 from pyspark.sql import functions as F
 
 from vitalflow.functions.columns import number_or_null
-from vitalflow.operators.normalize import STORED_OFFSET_PATTERN
+from vitalflow.operators.normalize import STORED_OFFSET_PATTERN, sleep_signals
+from vitalflow.operators.profiling import sleep_signal_stats
+from vitalflow.plans.ingest import ingest_archives
 from vitalflow.session import new_work_dir
 from vitalflow.sources.export_xml import sequence_tags
-from vitalflow.sources.store import write_table
+from vitalflow.sources.store import read_tables, write_table
 from vitalflow.sources.tables import read_table
 from vitalflow.streaming.daily import run_daily_stream
 
@@ -60,3 +64,43 @@ def test_new_checkpoint_on_an_existing_store_adds_its_rows(spark, sf001):
     whole = run_daily_stream(spark, both, zones, new_work_dir(spark, "store"), new_work_dir(spark, "checkpoint"), max_files_per_trigger=9)
     total = lambda df: df.agg(F.sum("steps")).first()[0]
     assert total(got) == total(whole)
+
+
+def test_damaged_archives_are_reported_and_the_rest_is_loaded(spark, tmp_path):
+    # Made-up uploads: a whole archive, one of random bytes, one that lacks its listed member,
+    # one cut short, and a bare document whose user's archive is damaged.
+    document = (
+        '<HealthData><Record type="HKQuantityTypeIdentifierStepCount" value="5" unit="count" '
+        'startDate="2024-01-09 09:00:00 -0800" endDate="2024-01-09 09:05:00 -0800"/></HealthData>'
+    )
+    for name, member in (("whole", "export.xml"), ("lacking", "other.txt"), ("cut", "export.xml")):
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr(member, document)
+    (tmp_path / "cut").write_bytes((tmp_path / "cut").read_bytes()[:150])
+    (tmp_path / "random").write_bytes(bytes(range(256)))
+    (tmp_path / "bare").write_text(document)
+    listed = ["export.xml"]
+    rows = [(1, 1, listed, "whole"), (2, 2, listed, "random"), (3, 3, listed, "lacking"), (4, 4, listed, "cut"), (5, 4, None, "bare")]
+    files = spark.createDataFrame(
+        [(i, user, members, (tmp_path / name).as_uri()) for i, user, members, name in rows],
+        "export_id long, user_id long, member_names array<string>, path string",
+    )
+    zones = spark.createDataFrame([], "user_id long, tz_override string, stored_tz_name string, stored_tz_offset string")
+    root = new_work_dir(spark, "store")
+    got = {r.export_id: (r.member, r.status, r.used, r.records_loaded) for r in ingest_archives(spark, files, zones, root).collect()}
+    bad = (None, "unreadable", False, 0)
+    assert got == {1: ("export.xml", "zip", True, 1), 2: bad, 3: bad, 4: bad, 5: ("export.xml", "xml", True, 1)}
+    steps = read_tables(spark, root)["daily_summaries"].select("user_id", "steps").collect()
+    assert sorted(map(tuple, steps)) == [(1, 5.0), (4, 5.0)]
+
+
+def test_signal_statistics_take_values_of_any_size(spark):
+    values = [(1, "1.52"), (1, "1.53"), (2, "5e24"), (2, "5e24"), (3, "1e300"), (4, "x")]
+    signals = spark.createDataFrame(values, "user_id long, value string").withColumn("signal", F.lit("wrist_temperature"))
+    got = {r.user_id: (r.value_count, r.mean_value, r.max_value) for r in sleep_signal_stats(signals).collect()}
+    assert got == {1: (2, 1.52, 1.53), 2: (2, 5e24, 5e24), 3: (1, 1e300, 1e300), 4: (0, None, None)}
+
+
+def test_sleep_signals_are_filtered_in_the_scan(spark, sf001):
+    found = sleep_signals(read_table(spark, sf001, "export_records"), read_table(spark, sf001, "zone_settings"))
+    assert re.search(r"PushedFilters: \[[^\]]*In\(record_type", found._jdf.queryExecution().toString())

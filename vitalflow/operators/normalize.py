@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.constants import (
+    CATEGORY_PREFIX,
     DAY_BASES,
     MAX_OFFSET_MINUTES,
     DISTANCE_STATS,
     ENERGY_STAT,
     METRIC_TYPES,
+    QUANTITY_PREFIX,
     SLEEP_SIGNALS,
     SLEEP_STAGES,
     SLEEP_TYPE,
     SLEEP_VALUE_PREFIX,
     WORKOUT_PREFIX,
 )
-from vitalflow.functions.columns import is_blank, parse_number, short_type_name, strip_ws
+from vitalflow.functions.columns import is_blank, parse_number, strip_ws
 from vitalflow.functions.times import duration_seconds, with_parsed_times
 
 OVERRIDE_PATTERN = r"^UTC([+-])([0-9]{1,2})(:([0-9]{2}))?"
@@ -263,12 +265,13 @@ def metadata_map(metadata: Column) -> Column:
 
 def sleep_signals(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Every sleep analysis, breathing disturbance and wrist temperature record,
-    prefixed or not, with raw text, parsed start and end, and a metadata map."""
-    short = short_type_name("record_type")
-    signal = None
-    for name, label in SLEEP_SIGNALS:
-        signal = F.when(short == name, F.lit(label)) if signal is None else signal.when(short == name, F.lit(label))
-    base = records.withColumn("signal", signal).where(F.col("signal").isNotNull())
+    prefixed or not, with raw text, parsed start and end, and a metadata map.
+
+    The types are matched by their exact spellings, so the filter reaches the scan."""
+    spellings = {label: [p + name for p in ("", QUANTITY_PREFIX, CATEGORY_PREFIX)] for name, label in SLEEP_SIGNALS}
+    base = records.where(F.col("record_type").isin(*[s for found in spellings.values() for s in found]))
+    signal = F.coalesce(*[F.when(F.col("record_type").isin(*found), F.lit(label)) for label, found in spellings.items()])
+    base = base.withColumn("signal", signal)
     df = with_parsed_times(with_user_offset(base, zones), ("start", "end"), "_offset")
     return df.select(
         "export_id",

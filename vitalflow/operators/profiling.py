@@ -287,17 +287,16 @@ def sleep_signal_stats(signals: DataFrame) -> DataFrame:
     g = s.groupBy("user_id", "signal").agg(
         F.count(v).alias("value_count"),
         F.count(exact).alias("_n_exact"),
-        F.avg(exact).alias("_mean_exact"),
+        F.try_avg(exact).alias("_mean_exact"),
         F.avg(v).alias("_mean"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
     )
     # The mean is taken in decimal so that a true tie (1.525) rounds half to even
-    # whatever the summation order; values too large for the decimal fall back to
-    # floating point.
-    mean = F.when(
-        F.col("_n_exact") == F.col("value_count"), F.bround(F.col("_mean_exact"), 2).cast("double") + F.lit(0.0)
-    ).otherwise(round_half_even(F.col("_mean"), 2))
+    # whatever the summation order. A mean that the decimal cannot hold is above 1e21,
+    # where every double is a whole number and rounding changes nothing.
+    rounded = F.when(F.col("_n_exact") == F.col("value_count"), F.bround(F.col("_mean_exact"), 2).cast("double") + F.lit(0.0))
+    mean = F.coalesce(rounded, F.col("_mean"))
     return g.select(
         "user_id", "signal", F.col("value_count").cast("bigint").alias("value_count"),
         mean.alias("mean_value"),

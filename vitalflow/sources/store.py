@@ -59,7 +59,11 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     """Write every table of one load into a new version and publish it last."""
     version = version or new_version()
     for name, df in tables.items():
-        write_table(df, f"{root}/v={version}/{name}", name in MONTH_PARTITIONED)
+        path = f"{root}/v={version}/{name}"
+        write_table(df, path, name in MONTH_PARTITIONED)
+        if name in MONTH_PARTITIONED:
+            # A table without rows has no month: an empty file keeps its columns.
+            df.limit(0).write.mode("append").parquet(f"{path}/month=__HIVE_DEFAULT_PARTITION__")
     publish(spark, root, version)
     return version
 
