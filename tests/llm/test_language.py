@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import language
 from tests.llm.rows import frame, odd_texts
 from vitalflow.llm.language import fit_languages, identify_languages
 from vitalflow.sources.tables import read_table
@@ -38,6 +39,15 @@ def test_few_or_no_languages(spark, langs):
     assert got[0].lang_pred in (langs or ["und"])
 
 
+@pytest.mark.parametrize("label", [None, "und", "en"])
+def test_stage_keeps_every_text_with_a_letter(spark, tmp_path, label):
+    texts = ["some words", None, "", "12 %% _", "é", "日本語"]
+    docs = frame(spark, [(i, t, "s", label) for i, t in enumerate(texts)])
+    got = language(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert sorted(r.doc_id for r in got.collect()) == [0, 4, 5]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -139,9 +139,9 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
 def fit_languages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE
 ) -> LanguageModel:
-    """Learns from the rows of ``docs`` that have a text with a letter and a language."""
+    """Learns from the rows of ``docs`` that have a text with a letter and a language; ``und`` is none."""
     labelled = docs.select(column(docs, doc_id).alias("id"), column(docs, text).alias("text"), column(docs, lang).alias("lang"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").rlike(r"\p{L}"))
     languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     families: dict[str, list[str]] = {}
     for name in languages:
@@ -179,7 +179,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` without the texts that have no language."""
+    """``docs`` without the texts that have no language: null, or without a letter. If there was
+    nothing to learn from, all others stay, though their language is not known."""
+    if not model.families:
+        return docs.where(column(docs, text).rlike(r"\p{L}"))
     name, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
     found = _labelled(docs, model, text, docs.columns, [name, score])
     return found.where(F.col(name) != UNKNOWN).drop(name, score)
