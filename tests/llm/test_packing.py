@@ -17,6 +17,7 @@ from vitalflow.llm.textbytes import chunks
 ODD_WORDS = [
     "Don't!", "it's", "'s", "!'s", "x'll.", "áb", "≠ =", "é.", "É!é", "—!", "!—a", "10,000", "a1b2", "ﬁ", "İI",
     " x", " ", "\x1f", "<|endoftext|>", "Å", "×a÷", "\x00", "a\x00b", "...e", "ÿ.ÿ", "日本語!", "\U0001f600!a",
+    "<|startoftext|>", "a<|endoftext|>'t", "<|EndOfText|>", "<|endoftext|><|endoftext|>\u0338", "<<|startoftext|>>", "<|endoftext|",
 ]
 
 
@@ -27,7 +28,6 @@ def vocabulary():
 
 def whole(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -42,6 +42,12 @@ def test_word_memory_gives_the_tokenizers_ids(vocabulary):
                 assert own.tolist() == want(texts[first + i]), repr(texts[first + i][:80])
 
 
+def test_special_tokens_have_one_id(vocabulary):
+    for first, data, offsets in chunks(pa.array(["<|endoftext|>", None, "<|startoftext|> <|endoftext|>"])):
+        ids, count = WordIds(vocabulary).text_ids(data, offsets, 2)
+        assert (ids.tolist(), count.tolist()) == ([49407, 2, 2, 49406, 49407, 2], [2, 1, 3])
+
+
 def test_round_trip_and_no_padding(spark, vocabulary):
     rng = random.Random(4)
     texts = odd_texts(rng) + ODD_WORDS + [prose(rng, rng.randint(0, 300)) for _ in range(150)]

@@ -2,11 +2,13 @@
 
 The tokenizer splits at white space and between letters and punctuation before it
 merges anything, so a text's ids are those of its words in a row. Each worker keeps the
-ids of the words it has met and only asks the tokenizer for new ones.
+ids of the words it has met and only asks the tokenizer for new ones. The vocabulary's
+special tokens, written out in a text, have one id each and part the words around them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +29,16 @@ _CLASS[[*range(65, 91), *range(97, 123)]] = _LETTER
 _CLASS[[c for c in range(0x21, 0x7F) if not chr(c).isalnum() and c != 0x27]] = _MARK
 
 
-def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the parts of a text that can be tokenised on their own."""
+def pieces(data: np.ndarray, special: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of a text that can be tokenised on their own, without the
+    ``special`` spans."""
     kind = _CLASS[data]
     lead = np.flatnonzero(data == 0xC3)  # U+00C0 to U+00FF are letters, but for two signs
     after = data[lead + 1]
     lead = lead[(after >= 0x80) & (after != 0x97) & (after != 0xB7)]
     kind[lead] = kind[lead + 1] = _LETTER
+    for start, end in special:
+        kind[start:end] = 0
     before = np.concatenate([[np.uint8(0)], kind[:-1]])
     cut = (kind ^ before) == (_LETTER | _MARK)
     return np.flatnonzero((kind != 0) & ((before == 0) | cut)), np.flatnonzero((before != 0) & ((kind == 0) | cut))
@@ -46,7 +51,9 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.find_special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)").finditer
         self.stop = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids[0]
         self.forget()
 
@@ -95,20 +102,24 @@ class WordIds:
 
     def text_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts in a row, each followed by ``end_id``, and how many each has."""
-        starts, ends = pieces(data)
+        special = [(m.start(), m.end(), self.special[m[0]]) for m in self.find_special(data)]
+        starts, ends = pieces(data, [s[:2] for s in special])
         hashes, one, which = np.unique(hash_words(data, starts, ends, FOLDED), return_index=True, return_inverse=True)
         self.learn(data, starts[one], ends[one], hashes)
         at = np.searchsorted(self.hashes, hashes)
         first, count = self.first[at][which], self.count[at][which]
-        # The end token is a word of one id behind each text's words.
-        behind = np.searchsorted(starts, offsets[1:])
+        # Special tokens are words of one id at their places, and so is the end token at each text's line end.
+        place = np.concatenate([offsets[1:] - 1, np.array([s[0] for s in special], np.int64)])
+        single = np.concatenate([np.full(len(offsets) - 1, end_id), np.array([s[2] for s in special], np.int64)])
+        order = np.argsort(place)
+        behind = np.searchsorted(starts, place[order])
         first, count = np.insert(first, behind, -1), np.insert(count, behind, 1)
         done = np.cumsum(count)
         spot = np.repeat(first - (done - count), count) + np.arange(done[-1] if len(done) else 0)
         ids = self.ids[np.maximum(spot, 0)] if len(self.ids) else np.zeros(len(spot), np.uint32)
         last = done[behind + np.arange(len(behind))]
-        ids[last - 1] = end_id
-        return ids, np.diff(last, prepend=0)
+        ids[last - 1] = single[order]
+        return ids, np.diff(last[order < len(offsets) - 1], prepend=0)
 
 
 _word_ids: dict[str, WordIds] = {}
