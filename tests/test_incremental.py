@@ -32,6 +32,22 @@ def test_upsert_equals_batch_and_is_idempotent(spark, odd):
     assert_same(spark_rows(again), expected, "replay")
 
 
+def test_upsert_applies_exports_that_are_unlisted_or_undated(spark, odd):
+    raw = Ingested.load(spark, odd).raw
+    files = read_table(spark, odd, "export_files")
+    ids = sorted(r.export_id for r in files.select("export_id").collect())
+    unnamed, unlisted, undated = ids[0], ids[1:4], ids[4:7]
+    files = files.where(~F.col("export_id").isin([unnamed, *unlisted]))
+    files = files.withColumn("landed_at", F.when(~F.col("export_id").isin(undated), F.col("landed_at")))
+    records = raw.records.withColumn("export_id", F.when(F.col("export_id") != unnamed, F.col("export_id")))
+    expected = spark_rows(jobs.daily_summaries(spark, odd))
+    root = tempfile.mkdtemp(prefix="undated-")
+    assert_same(spark_rows(upsert_exports(spark, root, records, files, raw.zones)), expected, "undated")
+    version = DailyStore(spark, root).current()
+    upsert_exports(spark, root, records, files, raw.zones)
+    assert DailyStore(spark, root).current() == version
+
+
 def test_upsert_late_export_updates_old_days(spark, odd):
     raw = Ingested.load(spark, odd).raw
     store = DailyStore(spark, tempfile.mkdtemp(prefix="late-"))
