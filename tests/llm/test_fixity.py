@@ -41,6 +41,15 @@ def test_finds_every_damaged_record(spark, leaf, fan):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_records_that_share_an_offset(spark):
+    """Made-up records, deliberately damaged in the replica."""
+    rows = [("a", None, 1, b"x"), ("a", None, 2, b"y"), ("a", 0, 3, b""), ("a", 0, 4, b"z"), ("a", 9, None, b"q"), ("a", 9, None, b"q")]
+    other = [("a", None, 1, b"?"), ("a", None, 2, b"y"), ("a", 0, 4, b"z"), ("a", 0, 5, b""), ("a", 9, None, b"q")]
+    got = audit_replicas(spark, spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(other, SCHEMA))
+    want = [("a", None, 1, "altered"), ("a", 0, 3, "missing"), ("a", 0, 5, "extra"), ("a", 9, None, "missing")]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_equal_and_empty_replicas(spark):
     rows, none = spark.createDataFrame(archive(50), SCHEMA), spark.createDataFrame([], SCHEMA)
     assert audit_replicas(spark, rows, rows.repartition(5)).count() == 0

@@ -60,9 +60,10 @@ def audit_replicas(
     spark: SparkSession, original: DataFrame, replica: DataFrame, leaf: int = RANGE, fan: int = FAN
 ) -> DataFrame:
     """Damaged records of ``replica``, both tables being ``(file, offset, record_id, payload)``: ``file``,
-    ``offset``, ``record_id`` (the original's, else the replica's) and ``damage``, which is ``altered``,
-    ``missing`` or ``extra``. Equal replicas give no rows. Of records that repeat a file and an
-    offset, one is compared; a repeat on one side alone shows in the roots but not as a row.
+    ``offset``, ``record_id`` and ``damage``, which is ``altered``, ``missing`` or ``extra``. Equal replicas
+    give no rows. Records may share a file and an offset, and even an id: each one that differs, or is
+    there more often on one side, has a row. One whose id changed is missing under the old id and
+    extra under the new one.
     """
     sides = [record_digests(spark, original), record_digests(spark, replica)]
     last = max(d.agg(F.max("offset")).first()[0] or 0 for d in sides)
@@ -77,9 +78,13 @@ def audit_replicas(
         pairs = _paired(*nodes, ["file", "node"])
         suspects = stage_table(spark, pairs.where(~F.col("left").eqNullSafe(F.col("right"))).select("file", "node"), "suspects")
     records = [_under(d, suspects, F.floor(F.coalesce("offset", F.lit(0)) / leaf)) for d in sides]
-    pairs = _paired(*records, ["file", "offset"]).where(~F.col("left").eqNullSafe(F.col("right")))
-    damage = F.when(F.col("right").isNull(), "missing").when(F.col("left").isNull(), "extra").otherwise("altered")
-    return pairs.select("file", "offset", F.coalesce("left.record_id", "right.record_id").alias("record_id"), damage.alias("damage"))
+    both = records[0].withColumn("more", F.lit(1)).unionByName(records[1].withColumn("more", F.lit(-1)))
+    uneven = both.groupBy("file", "offset", "record_id", "length", "digest").agg(F.sum("more").alias("more"))
+    lost, new = F.sum(F.greatest("more", F.lit(0))), F.sum(F.greatest(-F.col("more"), F.lit(0)))
+    places = uneven.where("more <> 0").groupBy("file", "offset", "record_id").agg(lost.alias("lost"), new.alias("new"))
+    counts = {"altered": F.least("lost", "new"), "missing": F.col("lost") - F.col("new"), "extra": F.col("new") - F.col("lost")}
+    damage = F.concat(*[F.array_repeat(F.lit(name), F.greatest(n, F.lit(0)).cast("int")) for name, n in counts.items()])
+    return places.select("file", "offset", "record_id", F.explode(damage).alias("damage"))
 
 
 def _under(rows: DataFrame, suspects: DataFrame, above: Column) -> DataFrame:
