@@ -1,12 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_texts, prose
 from vitalflow.llm.components import connected
-from vitalflow.llm.near_dedup import drop_near_duplicates, near_duplicates
+from vitalflow.llm.near_dedup import chunks_for, drop_near_duplicates, near_duplicates, signature_keys
 
 
 def shingles(text, n):
@@ -72,6 +73,17 @@ def test_dropping_keeps_one_of_each_group(spark):
     assert sorted(r.doc_id for r in got.collect()) == sorted(i for i, r in expected(rows, 5, 80).items() if r[3])
 
 
+@pytest.mark.parametrize(("percent", "common", "own"), [(80, 40, 5), (85, 34, 3)])
+def test_pairs_at_the_threshold_share_a_key(percent, common, own):
+    rng, pairs = np.random.default_rng(3), 30_000
+    shared = rng.integers(0, 2**40, (pairs, common), dtype=np.uint64)
+    keys = []
+    for _ in range(2):
+        sets = np.hstack([shared, rng.integers(0, 2**40, (pairs, own), dtype=np.uint64)])
+        keys.append(signature_keys(sets.ravel(), np.arange(pairs) * (common + own), chunks_for(percent))[0])
+    assert (keys[0] == keys[1]).any(1).sum() >= pairs - 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark, frame(spark, [])).count() == 0
 

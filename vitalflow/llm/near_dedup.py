@@ -36,7 +36,8 @@ from vitalflow.llm.repeated import cells_for, flag_repeated, repeated_bits
 from vitalflow.llm.textbytes import FOLDED, SPACE, TEXT_BITS, chunks, hash_words, mix64, runs
 from vitalflow.session import stage_table
 
-CHUNKS, PLACES = 8, 6  # a signature has 48 places; pairs that differ in up to 15 of them are certain to meet
+CHUNKS, PLACES = 8, 6  # chunks of a signature, at least, and places of a chunk
+MISSED = 7e-6  # of the pairs that are just similar enough may share no key
 BITS = 16  # of a minimum hash that go into a key
 RARE = 8  # documents that have a rare shingle, at most
 MARKS = 3  # numbers that hold two bits each of 32 minimum hashes
@@ -46,7 +47,7 @@ _HASH_BITS = np.uint64(64 - TEXT_BITS)
 _rng = np.random.default_rng(7)
 _TURN = _rng.integers(1, 2**63, 32 * MARKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = _rng.integers(1, 2**63, 32 * MARKS, dtype=np.uint64)
-_WEIGHT = _rng.integers(1, 2**63, CHUNKS * PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WEIGHT = _rng.integers(1, 2**63, 32 * MARKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,15 +82,24 @@ def most_differing_bits(percent: int) -> int:
     return math.ceil(places * apart + 4.8 * math.sqrt(places * apart * (1 - apart) + places * apart / 2))
 
 
-def signature_keys(sets: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of keys and a row of marks for each set."""
+def chunks_for(percent: int) -> int:
+    """Chunks with which at most ``MISSED`` of the pairs with this similarity share no key. There are
+    minimum hashes for 16, which is enough from 75 percent on; below that, more pairs are missed."""
+    same = percent / 100
+    apart = 1 - same**PLACES - PLACES * same ** (PLACES - 1) * (1 - same)  # in two places of a chunk or more
+    most = len(_TURN) // PLACES
+    return next((n for n in range(CHUNKS, most) if apart**n <= MISSED), most)
+
+
+def signature_keys(sets: np.ndarray, begin: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of keys, from ``count`` chunks, and a row of marks for each set."""
     base = mix64(sets)
     places = [mix64(np.minimum.reduceat(base * t + s, begin)) for t, s in zip(_TURN, _SHIFT, strict=True)]
     marks = np.zeros((len(begin), MARKS), np.uint64)
     for i, place in enumerate(places):
         marks[:, i // 32] |= (place & np.uint64(3)) << np.uint64(2 * (i % 32))
     keys = []
-    for c in range(0, CHUNKS * PLACES, PLACES):
+    for c in range(0, count * PLACES, PLACES):
         parts = [(places[i] >> np.uint64(64 - BITS)) * _WEIGHT[i] for i in range(c, c + PLACES)]
         total = sum(parts[1:], parts[0])
         keys += [mix64(total - part + _SHIFT[c + i]) for i, part in enumerate(parts)]
@@ -100,11 +110,12 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``size``, two halves of the set's digest, the marks and ``keys`` of
     ``(doc_id, text)``. A text without words has size 0 and no keys."""
     names = ["size", "digest_a", "digest_b", *_MARKS]
     schema = StructType([docs.schema["doc_id"], *[StructField(n, LongType()) for n in names], StructField("keys", ArrayType(LongType()))])
+    count = chunks_for(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +124,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 full = size > 0
                 begin = (np.cumsum(size) - size)[full]
                 halves = np.zeros((2, len(size)), np.uint64)
-                keys, marks = np.zeros((0, CHUNKS * PLACES), np.uint64), np.zeros((len(size), MARKS), np.uint64)
+                keys, marks = np.zeros((0, count * PLACES), np.uint64), np.zeros((len(size), MARKS), np.uint64)
                 if len(begin):
                     for i, salt in enumerate(_SHIFT[:2]):
                         halves[i, full] = np.add.reduceat(mix64(sets ^ salt), begin)
-                    keys, marks[full] = signature_keys(sets, begin)
+                    keys, marks[full] = signature_keys(sets, begin, count)
                 ends = np.concatenate([[0], np.cumsum(full * keys.shape[1])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -204,7 +215,7 @@ def near_duplicates(
     linked with nothing. Rows that share an id count as one document.
     """
     texts = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
-    signed = stage_table(spark, signatures(texts, words), "signatures")
+    signed = stage_table(spark, signatures(texts, words, percent), "signatures")
     full = signed.where("size > 0")
     classes = full.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("chosen"))
     classes = stage_table(spark, classes.withColumnRenamed("digest_a", "of_a").withColumnRenamed("digest_b", "of_b"), "classes")
