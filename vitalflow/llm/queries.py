@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, topk, wordpieces
+from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, token_files, topk, wordpieces
+from vitalflow.session import new_work_dir, stage_table
 from vitalflow.sources.tables import read_table
 
 
@@ -66,3 +67,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy word-piece counts of every document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return wordpieces.token_counts(read_table(spark, folder, "documents"), model)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files, and says what can be read from them."""
+    path = new_work_dir(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary)
+    read = stage_table(spark, token_files.read_token_files(spark, path, with_ids=False), "stored-documents")
+    return token_files.document_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")
