@@ -3,7 +3,7 @@
 Ids are cut into blocks that start anew, so that each can be read on its own. Within a block, two
 tables say which id followed the last id (order 1) and the last two (order 2), and the ids met so
 far are counted (order 0). The three predictions and an even spread over the vocabulary are mixed
-into one distribution: each has the share that its forecasts of the same confidence have earned.
+into one distribution, in which each has the share that it has earned so far.
 The coder narrows its range by the id's part of that distribution.
 
 All blocks of a call advance together, one id a step, as lanes of NumPy arrays. Everything is whole
@@ -15,44 +15,41 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 4096  # ids in a block
-LANES = 4096  # blocks that are coded together
+LANES = 2048  # blocks that are coded together
 _ID_BITS = 18
 MOST_IDS = (1 << _ID_BITS) - BLOCK  # size of the largest vocabulary
-_TOTAL_BITS, _SLOT_BITS = 26, 11
+_TOTAL_BITS, _SLOT_BITS = 26, 10
 _TOTAL, _SLOTS = 1 << _TOTAL_BITS, 1 << _SLOT_BITS
 _ONE = 1 << 16  # shares are 16-bit fractions
 _LEAST, _MOST = _ONE // 64, _ONE * 15 // 16
-_RAISED = np.array([1, 2, 3, 4, 5, 6, 7, 7])
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
 class Forecast:
-    """Which id came last after a context, and how often such forecasts of each confidence held."""
+    """Which id came last after a context, and the share that such forecasts have earned in each lane."""
 
     def __init__(self, lanes: int) -> None:
-        self.known = np.full(lanes * _SLOTS, -8, np.int32)  # id * 8 + confidence; -1 * 8: none
-        self.held = np.tile(np.array([0, 20, 36, 44, 50, 54, 57, 59]) * (_ONE // 64), lanes)
-        self.first, self.first_held = np.arange(lanes) * _SLOTS, np.arange(lanes) * 8
+        self.known = np.full(lanes * _SLOTS, -1, np.int32)
+        self.first = np.arange(lanes) * _SLOTS
+        self.earned = np.full(lanes, _ONE // 4)
 
     def look_up(self, context: np.ndarray) -> None:
         n = len(context)
         self.slot = self.first[:n] + ((context * 0x9E3779B1 >> 15) & (_SLOTS - 1))
-        entry = self.known[self.slot].astype(np.int64)
-        self.id, self.confidence = entry >> 3, entry & 7
-        self.at = self.first_held[:n] + self.confidence
-        self.share = self.held[self.at]
+        self.id = self.known.take(self.slot)
+        self.any = self.id >= 0
+        self.share = self.earned[:n] * self.any
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        held = self.share + ((right * _ONE - self.share) >> 5)
-        self.held[self.at] = np.clip(held, _LEAST, _MOST) * (self.confidence > 0)
-        kept = (self.id << 3) + (self.confidence >> 1)
-        self.known[self.slot] = np.where(right, _RAISED[self.confidence] + (self.id << 3), np.where(self.confidence > 1, kept, (ids << 3) + 1))
+        earned = self.earned[: len(ids)]
+        earned += (_LEAST - earned + right * (_MOST - _LEAST) >> 5) * self.any
+        self.known[self.slot] = ids
 
 
 class Mixture:
-    """The distribution of the next id in every lane. Its parts follow each other: the order-2 and the
-    order-1 forecast, the ids counted so far, and the whole vocabulary."""
+    """The distribution of the next id in every lane. Its parts follow each other: the order-2 forecast up
+    to ``a``, the order-1 forecast up to ``b``, the ids counted so far up to ``c``, and the whole vocabulary."""
 
     def __init__(self, lanes: int, vocabulary: int) -> None:
         self.vocabulary = vocabulary
@@ -61,7 +58,8 @@ class Mixture:
         self.familiar = np.full(lanes, _ONE // 2)
         self.lane = np.arange(lanes, dtype=np.int64)
         self.history = np.zeros((BLOCK, lanes), np.uint32)
-        self.step = self.counted = 0
+        self.step = 0
+        self.doublings = -1  # ids that are counted, as a power of two
 
     def count(self, n: int) -> bool:
         """Counts the ids so far anew whenever the past has doubled."""
@@ -70,59 +68,74 @@ class Mixture:
         past = np.sort(self.history[: self.step, :n], axis=None)
         change = np.diff(past, prepend=past[:1] + np.uint32(1)) != 0
         begin = np.flatnonzero(change)
-        self.seen, self.until, self.nth = past[begin], np.append(begin, len(past)), np.cumsum(change, dtype=np.int32) - 1
-        self.counted = self.step
+        self.seen, self.until = past[begin], np.append(begin, len(past)).astype(np.int32)
+        self.nth = np.cumsum(change, dtype=np.int32) - np.int32(1)
+        self.doublings = self.step.bit_length() - 1
         return True
 
     def find(self, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of coming steps, a row for every lane, stand among the counted ones, and whether they do."""
+        """Where the ids of coming steps, a row for every lane, stand among the counted ones, and which do not."""
         keys = ((self.lane[: len(ahead), None] << _ID_BITS) + ahead).astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1)
-        return np.ascontiguousarray(at.T), np.ascontiguousarray((self.seen[at] == keys).T)
+        at = np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1).astype(np.int32)
+        return np.ascontiguousarray(at.T), np.ascontiguousarray((self.seen[at] != keys).T)
 
     def forecast(self, n: int) -> None:
         last = self.last[:n]
         self.two.look_up(last * 0x2545F + self.before[:n] + 1)
         self.one.look_up(last)
-        self.a = _TOTAL * self.two.share >> 16
+        self.a = self.two.share << (_TOTAL_BITS - 16)
         self.b = self.a + ((_TOTAL - self.a) * self.one.share >> 16) * (self.one.id != self.two.id)
-        self.fresh = _TOTAL - self.b
-        if self.counted:
-            self.fresh = np.maximum(self.fresh * (_ONE - self.familiar[:n]) >> 16, self.vocabulary)
-        self.c = _TOTAL - self.fresh
-
-    def part_of(self, ids: np.ndarray, at: np.ndarray | None, counted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the ids' parts."""
-        low, high, span, whole, begin = ids, ids + 1, self.fresh, self.vocabulary, self.c
-        start, end = begin + low * span // whole, begin + high * span // whole
-        if self.counted:
-            offset, span = self.lane[: len(ids)] * self.counted, self.c - self.b
-            start = np.where(counted, self.b + span * (self.until[at] - offset) // self.counted, start)
-            end = np.where(counted, self.b + span * (self.until[at + 1] - offset) // self.counted, end)
-        self.was_counted, self.is_two, self.is_one = counted, self.two.id == ids, self.one.id == ids
-        start, end = np.where(self.is_one, self.a, start), np.where(self.is_one, self.b, end)
-        return np.where(self.is_two, 0, start), np.where(self.is_two, self.a, end)
+        self.c = self.b
+        if self.doublings > 0:
+            rest = _TOTAL - self.b
+            self.c = self.b + np.minimum(rest * self.familiar[:n] >> 16, rest - self.vocabulary)
+
+    def part_of(self, ids: np.ndarray, at: np.ndarray | None, fresh: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the ids' parts. ``fresh`` says which have not been counted."""
+        if self.doublings > 0:
+            offset, span = self.lane[: len(ids)] << self.doublings, self.c - self.b
+            start = self.b + (span * (self.until.take(at) - offset) >> self.doublings)
+            end = self.b + (span * (self.until.take(at + 1) - offset) >> self.doublings)
+            self.fresh, new = fresh, np.flatnonzero(fresh)
+        else:
+            start, end, new = np.empty_like(ids), np.empty_like(ids), slice(None)
+        base, span, low = self.c[new], _TOTAL - self.c[new], ids[new]
+        start[new], end[new] = base + low * span // self.vocabulary, base + (low + 1) * span // self.vocabulary
+        self.is_two, self.is_one = self.two.id == ids, self.one.id == ids
+        guessed = np.flatnonzero(self.is_one)
+        start[guessed], end[guessed] = self.a[guessed], self.b[guessed]
+        guessed = np.flatnonzero(self.is_two)
+        start[guessed], end[guessed] = 0, self.a[guessed]
+        return start, end
 
     def id_at(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-        """The ids in whose parts the points lie, and their places among the counted ones. Quotients of
-        numbers this small are exact as floats, and faster."""
-        ids = (((point - self.c + 1) * self.vocabulary - 1) / self.fresh).astype(np.int64)
-        at = counted = None
-        if self.counted:
-            counted = point < self.c
-            rank = (((point - self.b + 1) * self.counted - 1) / (self.c - self.b)).astype(np.int64)
-            at = self.nth[self.lane[: len(point)] * self.counted + np.clip(rank, 0, self.counted - 1)]
-            ids = np.where(counted, self.seen[at] & np.uint32((1 << _ID_BITS) - 1), ids)
-        return np.where(point < self.a, self.two.id, np.where(point < self.b, self.one.id, ids)), at, counted
+        """The ids in whose parts the points lie, their places among the counted ones, and which are fresh.
+        Quotients of numbers this small are exact as floats, and faster."""
+        at = fresh = None
+        if self.doublings > 0:
+            rank = ((((point - self.b + 1) << self.doublings) - 1) / np.maximum(self.c - self.b, 1)).astype(np.int64)
+            rank = np.minimum(np.maximum(rank, 0), (1 << self.doublings) - 1)
+            at = self.nth.take((self.lane[: len(point)] << self.doublings) + rank)
+            ids = (self.seen.take(at) & np.uint32((1 << _ID_BITS) - 1)).astype(np.int64)
+            fresh = point >= self.c
+            new = np.flatnonzero(fresh)
+        else:
+            ids, new = np.empty_like(point), slice(None)
+        ids[new] = ((point[new] - self.c[new] + 1) * self.vocabulary - 1) / (_TOTAL - self.c[new])
+        guessed = np.flatnonzero(point < self.b)
+        ids[guessed] = self.one.id[guessed]
+        guessed = np.flatnonzero(point < self.a)
+        ids[guessed] = self.two.id[guessed]
+        return ids, at, fresh
 
     def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
         self.two.learn(ids, self.is_two)
         self.one.learn(ids, self.is_one)
-        if self.counted:
-            old = self.familiar[:n]
-            moved = np.clip(old + ((self.was_counted * _ONE - old) >> 5), _LEAST, _MOST)
-            self.familiar[:n] = np.where(self.is_two | self.is_one, old, moved)
+        if self.doublings > 0:
+            plain = np.flatnonzero(~(self.is_two | self.is_one))
+            old = self.familiar[plain]
+            self.familiar[plain] = old + ((_MOST - self.fresh[plain] * (_MOST - _LEAST) - old) >> 5)
         self.history[self.step, :n] = (self.lane[:n] << _ID_BITS) + ids
         self.before[:n], self.last[:n] = self.last[:n], ids
         self.step += 1
@@ -132,11 +145,12 @@ def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, end: np.ndarr
     """The new range, which lanes are to shift out a word, and those words."""
     unit = width >> np.uint64(_TOTAL_BITS)
     low, width = low + unit * start.astype(np.uint64), unit * (end - start).astype(np.uint64)
-    shift = width <= _LOW
-    word = low >> _WORD
-    room = np.uint64(1 << 32) - (low & _LOW)  # a range that straddles two words is cut at the border
-    width = np.where(shift, np.minimum(width, room) << _WORD, width)
-    return np.where(shift, low << _WORD, low), width, shift, word
+    shift = np.flatnonzero(width <= _LOW)
+    out = low[shift]
+    # A range that straddles two words is cut at the border.
+    width[shift] = np.minimum(width[shift], np.uint64(1 << 32) - (out & _LOW)) << _WORD
+    low[shift] = out << _WORD
+    return low, width, shift, out >> _WORD
 
 
 def _lengths(total: int) -> np.ndarray:
@@ -151,24 +165,28 @@ def encode(ids: np.ndarray, vocabulary: int) -> list[np.ndarray]:
     lanes = len(size)
     if not lanes:
         return []
-    rows = np.zeros(lanes * BLOCK, np.int64)
+    rows = np.zeros(lanes * BLOCK, np.int32)
     rows[: len(ids)] = ids
     by_lane = rows.reshape(lanes, BLOCK)
     rows = np.ascontiguousarray(by_lane.T)
     model = Mixture(lanes, vocabulary)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, sent = np.zeros((size[0] + 2, lanes), np.uint32), np.zeros((size[0] + 2, lanes), bool)
+    lane, words = [], []
+    counted, places = 0, (None, None)
     for t in range(size[0]):
         n = lanes - (t >= size[-1])
         if model.count(n):
-            at, counted = model.find(by_lane[:n, t : 2 * t])
+            counted, places = t, model.find(by_lane[:n, t : 2 * t])
         model.forecast(n)
-        places = (at[t - model.counted, :n], counted[t - model.counted, :n]) if model.counted else (None, None)
-        start, end = model.part_of(rows[t, :n], *places)
-        low[:n], width[:n], sent[t, :n], words[t, :n] = _narrow(low[:n], width[:n], start, end)
-        model.learn(rows[t, :n])
-    words[-2], words[-1], sent[-2:] = low >> _WORD, low & _LOW, True
-    return np.split(words.T[sent.T], np.cumsum(sent.sum(0))[:-1])
+        own = rows[t, :n].astype(np.int64)
+        start, end = model.part_of(own, *(p if p is None else p[t - counted, :n] for p in places))
+        low[:n], width[:n], shift, out = _narrow(low[:n], width[:n], start, end)
+        lane.append(shift.astype(np.int16))
+        words.append(out.astype(np.uint32))
+        model.learn(own)
+    lane = np.concatenate([*lane, np.arange(lanes), np.arange(lanes)])
+    words = np.concatenate([*words, low >> _WORD, low & _LOW]).astype(np.uint32)
+    return np.split(words[np.argsort(lane, kind="stable")], np.cumsum(np.bincount(lane))[:-1])
 
 
 def decode(blocks: list[np.ndarray], total: int, vocabulary: int) -> np.ndarray:
@@ -177,7 +195,7 @@ def decode(blocks: list[np.ndarray], total: int, vocabulary: int) -> np.ndarray:
     lanes = len(size)
     if not lanes:
         return np.zeros(0, np.uint32)
-    words = np.concatenate([*blocks, np.zeros(1, np.uint32)]).astype(np.uint64)
+    words = np.concatenate(blocks).astype(np.uint64)
     next_word = np.cumsum([0, *(len(b) for b in blocks[:-1])])
     code = (words[next_word] << _WORD) | words[next_word + 1]
     next_word = next_word + 2
@@ -190,12 +208,11 @@ def decode(blocks: list[np.ndarray], total: int, vocabulary: int) -> np.ndarray:
         model.forecast(n)
         unit = width[:n] >> np.uint64(_TOTAL_BITS)
         point = np.minimum((code[:n] - low[:n]) // unit, np.uint64(_TOTAL - 1)).astype(np.int64)
-        ids, at, counted = model.id_at(point)
-        start, end = model.part_of(ids, at, counted)
+        ids, at, fresh = model.id_at(point)
+        start, end = model.part_of(ids, at, fresh)
         low[:n], width[:n], shift, _ = _narrow(low[:n], width[:n], start, end)
-        more = words[np.minimum(next_word[:n], len(words) - 1)]
-        code[:n] = np.where(shift, (code[:n] << _WORD) | more, code[:n])
-        next_word[:n] += shift
+        code[shift] = (code[shift] << _WORD) | words[next_word[shift]]
+        next_word[shift] += 1
         rows[t, :n] = ids
         model.learn(ids)
     return rows.T.reshape(-1)[:total]

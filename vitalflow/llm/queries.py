@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import exact_dedup, language, licences, mixing, near_dedup, packing, passages, token_files, topk, wordpieces
+from vitalflow.llm import exact_dedup, language, lexical, licences, mixing, near_dedup, packing, passages, token_files, topk, wordpieces
 from vitalflow.session import new_work_dir, stage_table
 from vitalflow.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary)
     read = stage_table(spark, token_files.read_token_files(spark, path, with_ids=False), "stored-documents")
     return token_files.document_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare terms."""
+    return lexical.ranked_search(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
