@@ -18,7 +18,7 @@ BLOCK = 4096  # ids in a block
 LANES = 2048  # blocks that are coded together
 _ID_BITS = 18
 MOST_IDS = (1 << _ID_BITS) - BLOCK  # size of the largest vocabulary
-_TOTAL_BITS, _SLOT_BITS = 26, 10
+_TOTAL_BITS, _SLOT_BITS = 26, 8
 _TOTAL, _SLOTS = 1 << _TOTAL_BITS, 1 << _SLOT_BITS
 _ONE = 1 << 16  # shares are 16-bit fractions
 _LEAST, _MOST = _ONE // 64, _ONE * 15 // 16
@@ -38,12 +38,11 @@ class Forecast:
         n = len(context)
         self.slot = self.first[:n] + ((context * 0x9E3779B1 >> 15) & (_SLOTS - 1))
         self.id = self.known.take(self.slot)
-        self.any = self.id >= 0
-        self.share = self.earned[:n] * self.any
+        self.share = self.earned[:n]
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
         earned = self.earned[: len(ids)]
-        earned += (_LEAST - earned + right * (_MOST - _LEAST) >> 5) * self.any
+        earned += right * (_MOST - _LEAST) + _LEAST - earned >> 5
         self.known[self.slot] = ids
 
 
@@ -67,7 +66,7 @@ class Mixture:
             return False
         past = np.sort(self.history[: self.step, :n], axis=None)
         change = np.diff(past, prepend=past[:1] + np.uint32(1)) != 0
-        begin = np.flatnonzero(change)
+        begin = change.nonzero()[0]
         self.seen, self.until = past[begin], np.append(begin, len(past)).astype(np.int32)
         self.nth = np.cumsum(change, dtype=np.int32) - np.int32(1)
         self.doublings = self.step.bit_length() - 1
@@ -92,19 +91,20 @@ class Mixture:
 
     def part_of(self, ids: np.ndarray, at: np.ndarray | None, fresh: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of the ids' parts. ``fresh`` says which have not been counted."""
+        ids32 = ids.astype(np.int32)
         if self.doublings > 0:
             offset, span = self.lane[: len(ids)] << self.doublings, self.c - self.b
             start = self.b + (span * (self.until.take(at) - offset) >> self.doublings)
             end = self.b + (span * (self.until.take(at + 1) - offset) >> self.doublings)
-            self.fresh, new = fresh, np.flatnonzero(fresh)
+            self.fresh, new = fresh, fresh.nonzero()[0]
         else:
             start, end, new = np.empty_like(ids), np.empty_like(ids), slice(None)
         base, span, low = self.c[new], _TOTAL - self.c[new], ids[new]
         start[new], end[new] = base + low * span // self.vocabulary, base + (low + 1) * span // self.vocabulary
-        self.is_two, self.is_one = self.two.id == ids, self.one.id == ids
-        guessed = np.flatnonzero(self.is_one)
+        self.is_two, self.is_one = self.two.id == ids32, self.one.id == ids32
+        guessed = self.is_one.nonzero()[0]
         start[guessed], end[guessed] = self.a[guessed], self.b[guessed]
-        guessed = np.flatnonzero(self.is_two)
+        guessed = self.is_two.nonzero()[0]
         start[guessed], end[guessed] = 0, self.a[guessed]
         return start, end
 
@@ -118,13 +118,13 @@ class Mixture:
             at = self.nth.take((self.lane[: len(point)] << self.doublings) + rank)
             ids = (self.seen.take(at) & np.uint32((1 << _ID_BITS) - 1)).astype(np.int64)
             fresh = point >= self.c
-            new = np.flatnonzero(fresh)
+            new = fresh.nonzero()[0]
         else:
             ids, new = np.empty_like(point), slice(None)
         ids[new] = ((point[new] - self.c[new] + 1) * self.vocabulary - 1) / (_TOTAL - self.c[new])
-        guessed = np.flatnonzero(point < self.b)
+        guessed = (point < self.b).nonzero()[0]
         ids[guessed] = self.one.id[guessed]
-        guessed = np.flatnonzero(point < self.a)
+        guessed = (point < self.a).nonzero()[0]
         ids[guessed] = self.two.id[guessed]
         return ids, at, fresh
 
@@ -133,7 +133,7 @@ class Mixture:
         self.two.learn(ids, self.is_two)
         self.one.learn(ids, self.is_one)
         if self.doublings > 0:
-            plain = np.flatnonzero(~(self.is_two | self.is_one))
+            plain = (~(self.is_two | self.is_one)).nonzero()[0]
             old = self.familiar[plain]
             self.familiar[plain] = old + ((_MOST - self.fresh[plain] * (_MOST - _LEAST) - old) >> 5)
         self.history[self.step, :n] = (self.lane[:n] << _ID_BITS) + ids
@@ -145,7 +145,7 @@ def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, end: np.ndarr
     """The new range, which lanes are to shift out a word, and those words."""
     unit = width >> np.uint64(_TOTAL_BITS)
     low, width = low + unit * start.astype(np.uint64), unit * (end - start).astype(np.uint64)
-    shift = np.flatnonzero(width <= _LOW)
+    shift = (width <= _LOW).nonzero()[0]
     out = low[shift]
     # A range that straddles two words is cut at the border.
     width[shift] = np.minimum(width[shift], np.uint64(1 << 32) - (out & _LOW)) << _WORD
