@@ -150,6 +150,14 @@ def _pick(df: DataFrame, *names: str) -> list[Column]:
 
 
 TIME_COLUMNS = ("start_utc", "start_local", "end_utc", "end_local", "date")
+# Whether a time was written without an offset, so that its instant depends on the user's zone. Kept
+# in stored tables on request: with it, a table can follow a change of zone without its raw rows.
+FORM_COLUMNS = ("start_floating", "end_floating")
+
+
+def _forms(df: DataFrame, keep: bool) -> list[Column]:
+    names = [c.removesuffix("_floating") for c in FORM_COLUMNS] if keep else []
+    return [(df[f"{n}_utc"].isNotNull() & ~df[f"{n}_is_offset"]).alias(f"{n}_floating") for n in names]
 
 
 def localize_timestamps(records: DataFrame, zones: DataFrame, day_basis: str = "local") -> DataFrame:
@@ -162,7 +170,7 @@ def localize_timestamps(records: DataFrame, zones: DataFrame, day_basis: str = "
     )
 
 
-def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local") -> DataFrame:
+def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local", keep_forms: bool = False) -> DataFrame:
     """The metric fact table: nine metric types with numeric values and parsed times.
 
     A null value counts as 0; text that is not a decimal number drops the row, as does
@@ -180,10 +188,11 @@ def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local
         "unit",
         *TIME_COLUMNS,
         "source_name",
+        *_forms(df, keep_forms),
     )
 
 
-def normalize_workouts(workouts: DataFrame, zones: DataFrame, day_basis: str = "local") -> DataFrame:
+def normalize_workouts(workouts: DataFrame, zones: DataFrame, day_basis: str = "local", keep_forms: bool = False) -> DataFrame:
     """The workout table: clean type, duration, and energy and distance taken from the
     last matching statistic child (later statistics overwrite earlier ones)."""
     base = workouts.where(~is_blank("start_text"))
@@ -202,6 +211,7 @@ def normalize_workouts(workouts: DataFrame, zones: DataFrame, day_basis: str = "
         F.coalesce(parse_number("duration"), F.lit(0.0)).alias("duration_minutes"),
         F.coalesce(parse_number(last_energy["sum"]), F.lit(0.0)).alias("total_energy_burned"),
         F.coalesce(parse_number(last_distance["sum"]), F.lit(0.0)).alias("total_distance_km"),
+        *_forms(df, keep_forms),
     )
 
 
@@ -214,7 +224,7 @@ def _sleep_stage_expr(value: Column, index: int) -> Column:
     return expr
 
 
-def sleep_records(records: DataFrame, zones: DataFrame, day_basis: str = "local") -> DataFrame:
+def sleep_records(records: DataFrame, zones: DataFrame, day_basis: str = "local", keep_forms: bool = False) -> DataFrame:
     """The sleep table: in-bed and Core/REM/Deep segments with their duration in hours
     (negative when the end precedes the start, 0 when either time is unknown)."""
     kept_values = [SLEEP_VALUE_PREFIX + s for s, _, _ in SLEEP_STAGES]
@@ -232,6 +242,7 @@ def sleep_records(records: DataFrame, zones: DataFrame, day_basis: str = "local"
         _sleep_stage_expr(F.col("value"), 1).alias("data_type"),
         *TIME_COLUMNS,
         F.coalesce("source_name", F.lit("")).alias("source_name"),
+        *_forms(df, keep_forms),
     )
     secs = F.coalesce(duration_seconds(F.col("start_utc"), F.col("end_utc")), F.lit(0)).cast("bigint")
     return df.select(
@@ -249,6 +260,7 @@ def sleep_records(records: DataFrame, zones: DataFrame, day_basis: str = "local"
         "end_local",
         "date",
         "source_name",
+        *(FORM_COLUMNS if keep_forms else ()),
     )
 
 
@@ -287,9 +299,11 @@ def sleep_signals(records: DataFrame, zones: DataFrame) -> DataFrame:
         "source_version",
         "device",
         metadata_map(F.col("metadata")).alias("metadata"),
-        # Raw texts stay available for samples; dropped by the public projection.
+        # Raw texts and local times serve samples and nights; dropped by the public projection.
         "start_text",
         "end_text",
+        "start_local",
+        "end_local",
     )
 
 

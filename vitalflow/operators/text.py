@@ -151,12 +151,8 @@ def extract_tool_calls(replies: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     metric = F.when(is_search, strip_ws(F.element_at(parts, 1))).otherwise(_tool_lookup(F.col("tool"), 1))
-    # Without digits, the window (or row limit) defaults by the requested metric, as
-    # the tool table gives it (7 for any other metric).
-    default_days = F.lit(7)
-    for _, tool_metric, days_default in TOOLS:
-        if tool_metric and days_default and days_default != 7:
-            default_days = F.when(metric == tool_metric, F.lit(days_default)).otherwise(default_days)
+    # Without digits the tool decides; a search has 7 days whatever its metric.
+    default_days = _tool_lookup(F.col("tool"), 2)
     days = F.when(
         F.col("tool") == "get_user_timezone", F.lit(None).cast("int")
     ).when(

@@ -18,6 +18,7 @@ class Ingested:
     raw: ExportTables
     day_basis: str = "local"
     _cache: dict = field(default_factory=dict, repr=False)
+    keep_forms: bool = False  # facts also say which times were written without an offset
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, day_basis: str = "local") -> "Ingested":
@@ -57,15 +58,15 @@ class Ingested:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return normalize.health_records(self.raw.records, self.raw.zones, self.day_basis)
+        return normalize.health_records(self.raw.records, self.raw.zones, self.day_basis, self.keep_forms)
 
     @cached_property
     def workouts(self) -> DataFrame:
-        return normalize.normalize_workouts(self.raw.workouts, self.raw.zones, self.day_basis)
+        return normalize.normalize_workouts(self.raw.workouts, self.raw.zones, self.day_basis, self.keep_forms)
 
     @cached_property
     def sleep(self) -> DataFrame:
-        return normalize.sleep_records(self.raw.records, self.raw.zones, self.day_basis)
+        return normalize.sleep_records(self.raw.records, self.raw.zones, self.day_basis, self.keep_forms)
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -8,10 +8,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalflow.constants import DEFAULT_AS_OF
-from vitalflow.operators import intents, normalize, profiling, reports, rollups, text
+from vitalflow.operators import correlations, history, intents, nights, normalize, profiling, reports, rollups, text
 from vitalflow.session import new_work_dir
 from vitalflow.plans import requests
 from vitalflow.plans.ingested import Ingested
+from vitalflow.sources import store
 from vitalflow.sources.tables import ExportTables, read_table
 
 AsOf = _dt.datetime | str
@@ -333,6 +334,38 @@ def upsert_daily_summaries(spark, folder, root: str | None = None, day_basis: st
     )
 
 
+# ---------------------------------------------------------------- stored histories
+
+
+def _stored(spark, root: str | None, name: str, table: DataFrame) -> DataFrame:
+    """``table`` written as a new version of a table of its own, and read back."""
+    root = root or new_work_dir(spark, name.replace("_", "-"))
+    version = store.write_version(spark, root, {name: table})
+    return store.read_tables(spark, root, (name,), version)[name]
+
+
+def merge_exports(spark, folder, root: str | None = None):
+    """Writes one history of all exports, in which every sample stands once."""
+    raw = ExportTables.load(spark, folder)
+    return write_history(spark, raw.records, raw.zones, root)
+
+
+def write_history(spark, records: DataFrame, zones: DataFrame, root: str | None = None):
+    return _stored(spark, root, "sample_history", history.merge_samples(records, zones))
+
+
+def sleep_nights(spark, folder, root: str | None = None):
+    """Writes the nightly sleep table."""
+    raw = ExportTables.load(spark, folder)
+    return _stored(spark, root, "sleep_nights", nights.sleep_nights(raw.records, raw.zones))
+
+
+def measure_correlations(spark, folder, day_basis: str = "local"):
+    """Correlations between each user's daily measures, sleep included."""
+    ing = Ingested.load(spark, folder, day_basis)
+    return correlations.measure_correlations(ing.daily, nights.sleep_nights(ing.raw.records, ing.raw.zones))
+
+
 # ---------------------------------------------------------------- one-job reports
 
 
