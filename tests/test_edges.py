@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitalflow.functions.columns import number_or_null
 from vitalflow.operators.normalize import STORED_OFFSET_PATTERN, sleep_signals
 from vitalflow.operators.profiling import sleep_signal_stats
+from vitalflow.operators.text import extract_tool_calls
 from vitalflow.plans.ingest import ingest_archives
 from vitalflow.session import new_work_dir
 from vitalflow.sources.export_xml import sequence_tags
@@ -101,6 +102,29 @@ def test_signal_statistics_take_values_of_any_size(spark):
     assert got == {1: (2, 1.52, 1.53), 2: (2, 5e24, 5e24), 3: (1, 1e300, 1e300), 4: (0, None, None)}
 
 
+def test_signal_statistics_are_those_of_exact_decimals(spark):
+    cases = [
+        ("1.5250000000001",), ("1e27", "-1e27", "6.1"), ("6.1", "1e27", "-1e27"), ("1.52", "1.53"), ("1.53", "1.54"), ("-0.001",),
+        ("1e-400000000", " 2. ", "+.5"), ("1" * 300, "1", "-" + "1" * 300),
+    ]
+    rows = [(i, v) for i, values in enumerate(cases) for v in values]
+    signals = spark.createDataFrame(rows, "user_id long, value string").withColumn("signal", F.lit("wrist_temperature"))
+    got = {r.user_id: (r.mean_value, r.min_value) for r in sleep_signal_stats(signals.repartition(5)).collect()}
+    assert got == {
+        0: (1.53, 1.53), 1: (2.03, -1e27), 2: (2.03, -1e27), 3: (1.52, 1.52), 4: (1.54, 1.53), 5: (0.0, 0.0),
+        6: (0.83, 0.0), 7: (0.33, -float("1" * 300)),
+    }
+
+
+def test_a_search_without_digits_covers_a_week(spark):
+    inputs = ["weight, lately", "workouts,", "steps, 12 days", "weight"]
+    rows = [(i, 1, None, None, f"TOOL: search_health_data\nINPUT: {text}") for i, text in enumerate(inputs)]
+    rows += [(9, 1, None, None, "TOOL: get_weight_progress\nINPUT:"), (10, 1, None, None, "TOOL: get_recent_workouts\nINPUT: few")]
+    replies = spark.createDataFrame(rows, "message_id long, user_id long, replied_at timestamp, intent_text string, tool_text string")
+    got = {r.message_id: (r.status, r.days_back) for r in extract_tool_calls(replies).collect()}
+    assert got == {0: ("ok", 7), 1: ("ok", 7), 2: ("ok", 12), 3: ("bad_input", None), 9: ("ok", 30), 10: ("ok", 10)}
+
+
 def test_sleep_signals_are_filtered_in_the_scan(spark, sf001):
     found = sleep_signals(read_table(spark, sf001, "export_records"), read_table(spark, sf001, "zone_settings"))
     assert re.search(r"PushedFilters: \[[^\]]*In\(record_type", found._jdf.queryExecution().toString())

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.constants import CATEGORIES, METRIC_TYPES, SLEEP_TYPE, UNCATEGORIZED, WORKOUT_PREFIX
-from vitalflow.functions.columns import number_or_null, short_type_name
+from vitalflow.functions.columns import short_type_name
 from vitalflow.functions.rounding import round_half_even
 from vitalflow.functions.times import duration_seconds
+from vitalflow.operators.exact_stats import exact_stats
 
 
 def type_or_unknown(c: str = "record_type") -> Column:
@@ -281,28 +282,8 @@ def sleep_signal_coverage(signals: DataFrame) -> DataFrame:
 
 
 def sleep_signal_stats(signals: DataFrame) -> DataFrame:
-    s = signals.where(F.col("signal").isin("breathing_disturbances", "wrist_temperature"))
-    v = number_or_null("value")
-    exact = v.try_cast("decimal(38,12)")
-    g = s.groupBy("user_id", "signal").agg(
-        F.count(v).alias("value_count"),
-        F.count(exact).alias("_n_exact"),
-        F.try_avg(exact).alias("_mean_exact"),
-        F.avg(v).alias("_mean"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-    )
-    # The mean is taken in decimal so that a true tie (1.525) rounds half to even
-    # whatever the summation order. A mean that the decimal cannot hold is above 1e21,
-    # where every double is a whole number and rounding changes nothing.
-    rounded = F.when(F.col("_n_exact") == F.col("value_count"), F.bround(F.col("_mean_exact"), 2).cast("double") + F.lit(0.0))
-    mean = F.coalesce(rounded, F.col("_mean"))
-    return g.select(
-        "user_id", "signal", F.col("value_count").cast("bigint").alias("value_count"),
-        mean.alias("mean_value"),
-        round_half_even(F.col("_min"), 2).alias("min_value"),
-        round_half_even(F.col("_max"), 2).alias("max_value"),
-    )
+    """Statistics of the numeric breathing and temperature values, by exact decimal arithmetic."""
+    return exact_stats(signals.where(F.col("signal").isin("breathing_disturbances", "wrist_temperature")), ["user_id", "signal"])
 
 
 def sleep_signal_samples(signals_with_text: DataFrame, k: int = 3) -> DataFrame:
