@@ -128,3 +128,27 @@ def test_a_search_without_digits_covers_a_week(spark):
 def test_sleep_signals_are_filtered_in_the_scan(spark, sf001):
     found = sleep_signals(read_table(spark, sf001, "export_records"), read_table(spark, sf001, "zone_settings"))
     assert re.search(r"PushedFilters: \[[^\]]*In\(record_type", found._jdf.queryExecution().toString())
+
+
+def test_second_load_parses_changed_files_only(spark, tmp_path):
+    # Made-up uploads: a document that stops halfway, and a whole one.
+    record = '<Record type="HKQuantityTypeIdentifierStepCount" value="5" startDate="2024-01-09 09:00:00 -0800"/>'
+    for name, text in (("half", f"<HealthData>{record}"), ("whole", f"<HealthData>{record}{record}</HealthData>\n")):
+        (tmp_path / name).write_text(text)
+    files = spark.createDataFrame(
+        [(1, 1, None, (tmp_path / "half").as_uri()), (2, 2, None, (tmp_path / "whole").as_uri())],
+        "export_id long, user_id long, member_names array<string>, path string",
+    )
+    zones = spark.createDataFrame([], "user_id long, tz_override string, stored_tz_name string, stored_tz_offset string")
+    root = new_work_dir(spark, "store")
+
+    def load():
+        return {r.export_id: (r.status, r.records_loaded) for r in ingest_archives(spark, files, zones, root).collect()}
+
+    assert load() == {1: ("unreadable", 0), 2: ("xml", 2)}
+    (tmp_path / "half").write_text(f"<HealthData>{record}</HealthData>")
+    for _ in range(2):
+        assert load() == {1: ("xml", 1), 2: ("xml", 2)}
+    runs = spark.read.parquet(f"{root}/parsed/files").groupBy("run").count().orderBy("run").collect()
+    assert [r["count"] for r in runs] == [2, 1]
+    assert ingest_archives(spark, files.limit(0), zones, new_work_dir(spark, "store")).count() == 0
