@@ -151,3 +151,22 @@ def test_answers_served_from_a_published_store(spark, sf001):
         spark_rows(requests.answer_tool_calls(replies, ing, AS_OF)),
         "tool calls",
     )
+
+
+def test_jobs_read_only_what_the_answers_need(spark, sf001, ing):
+    reqs, replies = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("health_requests", "model_replies"))
+    pairs = (
+        (jobs.answer_requests(spark, sf001), requests.answer_requests(reqs, ing), "request_id", "payload_json"),
+        (jobs.answer_tool_calls(spark, sf001), requests.answer_tool_calls(replies, ing), "message_id", "payload_json"),
+        (jobs.reports_to_json(spark, sf001), requests.reports_to_json(ing), "report", "json"),
+    )
+    for got, want, key, payload in pairs:
+        rows = [{(r["user_id"], r[key]): r for r in df.collect()} for df in (got, want)]
+        assert rows[0].keys() == rows[1].keys() and rows[0]
+        for k, r in rows[0].items():
+            assert (r[payload] is None) == (rows[1][k][payload] is None), k
+            if r[payload]:
+                same_obj(json.loads(r[payload]), json.loads(rows[1][k][payload]))
+    one = reqs.where("user_id = 1").limit(5)
+    near = jobs._for_asks(spark, sf001, requests.request_status(one).where("_status is null"), AS_OF, "local")
+    assert {r.user_id for r in near.daily.select("user_id").distinct().collect()} <= {1}

@@ -1,5 +1,6 @@
 """Export documents, archives and the table store, on files written here."""
 
+import datetime as dt
 import os
 import tempfile
 import zipfile
@@ -109,6 +110,30 @@ def test_split_documents_read_the_same(spark, docs):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+@pytest.mark.parametrize("block_bytes", [37, 1 << 20])
+def test_one_document_is_read_in_blocks(spark, tmp_path, block_bytes):
+    (tmp_path / "export.xml").write_text(DOC)
+    rows = {r.position: r for r in export_xml.read_document(spark, str(tmp_path / "export.xml"), block_bytes).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+    assert [rows[i].element for i in sorted(rows)] == ["Record"] * 3 + ["Workout", "Record", "Workout"]
+    for seq, typ, value, unit, source, device, meta in EXPECTED_RECORDS:
+        r = rows[seq]
+        assert (r.type, r.value, r.unit, r.source_name, r.device, r.duration, r.statistics) == (typ, value, unit, source, device, None, None)
+        assert [(m.key, m.value) for m in r.metadata] == meta
+    assert (rows[4].duration, rows[4].value, rows[4].metadata, len(rows[4].statistics)) == ("30.5", None, None, 2)
+
+
+def test_only_the_months_asked_for_are_read(spark):
+    root = tempfile.mkdtemp(prefix="vitalflow-store-")
+    days = spark.range(200).select(F.col("id").alias("user_id"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    store.write_version(spark, root, {name: days for name in store.TABLES})
+    first, last = dt.date(2024, 3, 30), dt.date(2024, 4, 2)
+    near = store.read_tables(spark, root, days=(first, last))["health_records"]
+    assert sorted(r.date for r in near.collect()) == [first + dt.timedelta(n) for n in range(4)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
 def test_archives(spark, docs):
     up = tempfile.mkdtemp(prefix="vitalflow-uploads-")
     doc_bytes = DOC.encode()

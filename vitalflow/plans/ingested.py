@@ -25,12 +25,15 @@ class Ingested:
         return cls(ExportTables.load(spark, folder), day_basis)
 
     @classmethod
-    def from_store(cls, spark: SparkSession, root: str, version: str | None = None) -> "Ingested":
+    def from_store(cls, spark: SparkSession, root: str, version: str | None = None, days=None) -> "Ingested":
         """The tables of a published load, for reports and answers served from the
-        store (raw export rows are not kept there, so load counts are unavailable)."""
+        store; with ``days`` (first, last) only the months they need are read (raw export rows are not kept there, so load counts are unavailable)."""
         from vitalflow.sources import store
 
-        t = store.read_tables(spark, root, version=version)
+        version = version or store.current_version(spark, root)
+        t = store.read_tables(spark, root, version=version, days=days)
+        if days:  # the latest workouts may be older than any window
+            t |= store.read_tables(spark, root, ("workouts",), version)
         settings = t["user_settings"]
         raw = ExportTables(records=t["health_records"], workouts=t["workouts"], zones=settings)
         out = cls(raw, "stored")

@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalflow.constants import DEFAULT_AS_OF
-from vitalflow.operators import correlations, history, intents, nights, normalize, profiling, reports, rollups, text
+from vitalflow.functions.columns import strip_ws
+from vitalflow.operators import answers, correlations, history, intents, nights, normalize, profiling, reports, rollups, text
 from vitalflow.session import new_work_dir
 from vitalflow.plans import requests
 from vitalflow.plans.ingested import Ingested
@@ -297,27 +299,55 @@ def predict_intents(spark, folder, model_path: str | None = None):
 # ---------------------------------------------------------------- answers
 
 
-# The answer jobs read the daily, sleep and workout tables from several branches;
-# they are checkpointed once (as a stored load would be read) instead of being
-# re-derived from the raw rows by every branch.
+# The answer jobs read the daily, sleep and workout tables from several branches; they are
+# written once (as a stored load would be read) instead of being re-derived from the raw rows
+# by every branch. Only rows that an answer can need get that far: those of users who ask, near
+# the dates they ask for.
+
+LONGEST_WINDOW = 36_500  # days; a wider one takes all history
+
+
+def _for_asks(spark, folder, asks: DataFrame, as_of: AsOf, day_basis: str) -> Ingested:
+    """The load as far as ``asks`` (``user_id``, ``metric``, ``days_back``) need it."""
+    raw = ExportTables.load(spark, folder)
+    users = asks.select("user_id").distinct()
+    own = ExportTables(raw.records.join(users, "user_id", "left_semi"), raw.workouts.join(users, "user_id", "left_semi"), raw.zones)
+    widest = asks.where("metric <> 'workouts'").agg(F.max("days_back")).first()[0] or 1
+    near = own.records
+    if widest <= LONGEST_WINDOW:
+        near = normalize.near_dates(near, *reports.window_bounds(as_of, widest))
+    out = Ingested(ExportTables(near, own.workouts, own.zones), day_basis).pinned()
+    out.raw = own  # zones are those of all rows
+    return out
+
+
+def _for_reports(spark, folder, as_of: AsOf, day_basis: str) -> tuple[Ingested, DataFrame]:
+    """The load as far as every user's default reports need it, and all users with export rows."""
+    raw = ExportTables.load(spark, folder)
+    longest = max(days for metric, days in answers.REPORT_DEFAULTS if metric != "workouts")
+    return _near(spark, folder, day_basis, as_of, longest).pinned(), normalize.known_users(raw.records, raw.workouts)
 
 
 def reports_to_json(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    return requests.reports_to_json(Ingested.load(spark, folder, day_basis).pinned(), as_of)
+    ing, users = _for_reports(spark, folder, as_of, day_basis)
+    return requests.reports_to_json(ing, as_of, users)
 
 
 def user_report_card(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    return requests.user_report_card(Ingested.load(spark, folder, day_basis).pinned(), as_of)
+    ing, users = _for_reports(spark, folder, as_of, day_basis)
+    return requests.user_report_card(ing, as_of, users)
 
 
 def answer_requests(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    ing = Ingested.load(spark, folder, day_basis).pinned()
-    return requests.answer_requests(read_table(spark, folder, "health_requests"), ing, as_of)
+    asked = read_table(spark, folder, "health_requests")
+    valid = requests.request_status(asked).where("_status is null")
+    return requests.answer_requests(asked, _for_asks(spark, folder, valid, as_of, day_basis), as_of)
 
 
 def answer_tool_calls(spark, folder, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local"):
-    ing = Ingested.load(spark, folder, day_basis).pinned()
-    return requests.answer_tool_calls(read_table(spark, folder, "model_replies"), ing, as_of)
+    replies = read_table(spark, folder, "model_replies")
+    calls = text.extract_tool_calls(replies).where("status = 'ok'").withColumn("metric", F.lower(strip_ws("metric_type")))
+    return requests.answer_tool_calls(replies, _for_asks(spark, folder, calls, as_of, day_basis), as_of)
 
 
 # ---------------------------------------------------------------- incremental
@@ -395,8 +425,6 @@ def write_reports_json(spark, folder, out: str, as_of: AsOf = DEFAULT_AS_OF, day
 
 def write_request_answers(spark, folder, out: str, as_of: AsOf = DEFAULT_AS_OF, day_basis: str = "local") -> str:
     """Answers to the logged data requests as JSON lines, one object per request."""
-    from pyspark.sql import functions as F
-
     from vitalflow.sources.sinks import write_json_lines
 
     answers = answer_requests(spark, folder, as_of, day_basis)

@@ -80,18 +80,21 @@ def answer_tool_calls(replies: DataFrame, ing: Ingested, as_of: _dt.datetime | s
     )
 
 
-def reports_to_json(ing: Ingested, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """(user_id, report, json) for every user and report that has a row."""
-    users = ing.settings.select("user_id") if "offset_minutes" in ing.raw.zones.columns else ing.counts.select("user_id")
+def reports_to_json(ing: Ingested, as_of: _dt.datetime | str = DEFAULT_AS_OF, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, report, json) for every user and report that has a row. ``users`` are those of the
+    load unless given."""
+    if users is None:
+        users = ing.settings.select("user_id") if "offset_minutes" in ing.raw.zones.columns else ing.counts.select("user_id")
     asks = answers.user_report_asks(users).withColumn("_key", F.concat_ws(":", F.col("user_id").cast("string"), "report"))
     out = _answer(ing, asks.drop("report"), "_key", as_of, max_limit=10)
     return out.select("user_id", F.col("metric").alias("report"), F.col("payload_json").alias("json"))
 
 
-def user_report_card(ing: Ingested, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+def user_report_card(ing: Ingested, as_of: _dt.datetime | str = DEFAULT_AS_OF, users: DataFrame | None = None) -> DataFrame:
     """One row per user with the headline figure of every report (null when the
-    report has no row for the user)."""
-    users = ing.counts.select("user_id")
+    report has no row for the user). ``users`` are those of the load unless given."""
+    if users is None:
+        users = ing.counts.select("user_id")
 
     def window(days: int) -> DataFrame:
         return reports.tag_window(reports.trailing_window(ing.daily, ing.raw.zones, as_of, days), days)

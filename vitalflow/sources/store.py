@@ -106,9 +106,14 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_tables(
-    spark: SparkSession, root: str, names: tuple[str, ...] = TABLES, version: str | None = None
+    spark: SparkSession,
+    root: str,
+    names: tuple[str, ...] = TABLES,
+    version: str | None = None,
+    days: tuple[_dt.date, _dt.date] | None = None,
 ) -> dict[str, DataFrame]:
-    """Open the tables of the newest published version (or ``version``).
+    """Open the tables of the newest published version (or ``version``). With ``days``, tables in month
+    folders have only the rows of those days, the first and last included, and other months are not read.
 
     Raises ``MissingTablesError`` naming every requested table that is absent.
     """
@@ -131,7 +136,13 @@ def read_tables(
                 missing.append(name)
                 continue
             raise
-        out[name] = df.drop("month") if name in MONTH_PARTITIONED else df
+        if name in MONTH_PARTITIONED:
+            if days:
+                first, last = days
+                df = df.where(F.col("month").between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
+                df = df.where(F.col(MONTH_PARTITIONED[name]).cast("date").between(F.lit(first), F.lit(last)))
+            df = df.drop("month")
+        out[name] = df
     if missing:
         raise MissingTablesError(f"tables missing from {root} version {version}: {', '.join(missing)}")
     return out
