@@ -13,7 +13,7 @@ import json
 import numpy as np
 
 from vitalflow.llm.textbytes import EXACT, SPACE, hash_words
-from vitalflow.llm.tokens import WordIds
+from vitalflow.llm.tokens import MOST_WORDS, WordIds
 
 # A cut is made behind visible ASCII, or a letter of two bytes: white space beyond ASCII would join the blanks after it.
 _VISIBLE = np.zeros(256, bool)
@@ -52,28 +52,41 @@ class ByteWordIds(WordIds):
         self.width[list(special)] = list(special.values())
         self.forget()
 
-    def encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
+        """Adds the words among these, sorted by hash and each given once, that are new."""
+        if len(self.hashes) > MOST_WORDS:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if not new.any():
+            return
+        # Words that begin with white space and end with a visible character keep their ids in any company.
+        joined = SPACE[data[starts]] & _VISIBLE[data[ends - 1]]
+        together, alone = (new & joined).nonzero()[0], (new & ~joined).nonzero()[0]
+        ids, count = self.encode_together(data, starts[together], ends[together])
+        raw = data.tobytes()
+        own = self.tokenizer.encode_batch_fast([raw[starts[i] : ends[i]].decode() for i in alone], add_special_tokens=False)
+        own = [np.array(e.ids, np.uint32) for e in own]
+        count = np.concatenate([count, np.array([len(i) for i in own], np.int64)])
+        first = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.concatenate([self.ids, ids, *own])
+        order = np.concatenate([together, alone])
+        back = np.argsort(order)
+        order = order[back]
+        self.hashes = np.insert(self.hashes, at[order], hashes[order])
+        self.first = np.insert(self.first, at[order], first[back])
+        self.count = np.insert(self.count, at[order], count[back])
+
+    def encode_together(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each word has."""
-        raw = [w.encode() for w in new]
-        joined = [w[0] in b" \t\n\x0b\x0c\r" and 0x21 <= w[-1] < 0x7F and b"<|" not in w for w in raw]
-        together = [w for w, j in zip(new, joined, strict=True) if j]
-        alone = [w for w, j in zip(new, joined, strict=True) if not j]
-        parts = [together[i : i + 512] for i in range(0, len(together), 512)]
-        got = self.tokenizer.encode_batch_fast(["".join(p) for p in parts] + alone, add_special_tokens=False)
-        ids = [np.array(g.ids, np.uint32) for g in got]
-        count = np.zeros(len(new), np.int64)
-        joined = np.array(joined, bool)
-        ends = np.cumsum([len(w) for w, j in zip(raw, joined, strict=True) if j], dtype=np.int64)
-        first = np.concatenate([np.zeros(0, np.uint32), *ids[: len(parts)]])
-        count[joined] = np.diff(np.searchsorted(np.cumsum(self.width[first]), ends, "right"), prepend=0)
-        count[~joined] = [len(i) for i in ids[len(parts) :]]
-        # Ids of words that went together come first, so they are put back in the order of the words.
-        order = np.argsort(~joined, kind="stable")
-        begin = np.empty(len(new), np.int64)
-        begin[order] = np.cumsum(count[order]) - count[order]
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids])
-        spot = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        return flat[spot], count
+        size = ends - starts
+        until = np.cumsum(size)
+        text = data[np.repeat(starts - (until - size), size) + np.arange(size.sum())].tobytes()
+        cuts = [0, *until[511::512].tolist(), len(text)]
+        got = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(g.ids, np.uint32) for g in got])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.width[ids]), until, "right"), prepend=0)
 
     def text_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts in a row, each followed by ``end_id``, and how many each has."""
