@@ -80,8 +80,10 @@ def test_damaged_archives_are_reported_and_the_rest_is_loaded(spark, tmp_path):
     (tmp_path / "cut").write_bytes((tmp_path / "cut").read_bytes()[:150])
     (tmp_path / "random").write_bytes(bytes(range(256)))
     (tmp_path / "bare").write_text(document)
+    zipfile.ZipFile(tmp_path / "empty", "w").close()
+    (tmp_path / "stub").write_bytes(b"PK")
     listed = ["export.xml"]
-    rows = [(1, 1, listed, "whole"), (2, 2, listed, "random"), (3, 3, listed, "lacking"), (4, 4, listed, "cut"), (5, 4, None, "bare")]
+    rows = [(1, 1, listed, "whole"), (2, 2, listed, "random"), (3, 3, listed, "lacking"), (4, 4, listed, "cut"), (5, 4, None, "bare"), (6, 6, [], "empty"), (7, 7, [], "stub")]
     files = spark.createDataFrame(
         [(i, user, members, (tmp_path / name).as_uri()) for i, user, members, name in rows],
         "export_id long, user_id long, member_names array<string>, path string",
@@ -90,7 +92,7 @@ def test_damaged_archives_are_reported_and_the_rest_is_loaded(spark, tmp_path):
     root = new_work_dir(spark, "store")
     got = {r.export_id: (r.member, r.status, r.used, r.records_loaded) for r in ingest_archives(spark, files, zones, root).collect()}
     bad = (None, "unreadable", False, 0)
-    assert got == {1: ("export.xml", "zip", True, 1), 2: bad, 3: bad, 4: bad, 5: ("export.xml", "xml", True, 1)}
+    assert got == {1: ("export.xml", "zip", True, 1), 2: bad, 3: bad, 4: bad, 5: ("export.xml", "xml", True, 1), 6: (None, "no_export", False, 0), 7: bad}
     steps = read_tables(spark, root)["daily_summaries"].select("user_id", "steps").collect()
     assert sorted(map(tuple, steps)) == [(1, 5.0), (4, 5.0)]
 
