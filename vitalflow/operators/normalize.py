@@ -170,13 +170,23 @@ def localize_timestamps(records: DataFrame, zones: DataFrame, day_basis: str = "
     )
 
 
-def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local", keep_forms: bool = False) -> DataFrame:
+def health_records(
+    records: DataFrame,
+    zones: DataFrame,
+    day_basis: str = "local",
+    keep_forms: bool = False,
+    types: tuple[str, ...] | None = METRIC_TYPES,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """The metric fact table: nine metric types with numeric values and parsed times.
 
     A null value counts as 0; text that is not a decimal number drops the row, as does
     a missing start. An unparseable start keeps the row with null times and day.
+    Other ``types`` can be taken by the same rules (None: all), and ``keep`` names further
+    columns of ``records`` to pass on.
     """
-    base = records.where(F.col("record_type").isin(*METRIC_TYPES)).where(~is_blank("start_text"))
+    base = records if types is None else records.where(F.col("record_type").isin(*types))
+    base = base.where(~is_blank("start_text"))
     base = base.withColumn("_value", parse_number("value")).where(F.col("_value").isNotNull())
     df = _localize(with_user_offset(base, zones), day_basis, names=("start", "end"))
     return df.select(
@@ -189,6 +199,7 @@ def health_records(records: DataFrame, zones: DataFrame, day_basis: str = "local
         *TIME_COLUMNS,
         "source_name",
         *_forms(df, keep_forms),
+        *keep,
     )
 
 

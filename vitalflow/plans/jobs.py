@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import DEFAULT_AS_OF
 from vitalflow.functions.columns import strip_ws
-from vitalflow.operators import answers, correlations, history, intents, nights, normalize, profiling, reports, rollups, text
-from vitalflow.session import new_work_dir
+from vitalflow.operators import answers, correlations, devices, history, intents, nights, normalize, profiling, reports, rollups, text, trends
+from vitalflow.session import new_work_dir, stage_table
 from vitalflow.plans import requests
 from vitalflow.plans.ingested import Ingested
 from vitalflow.sources import store
@@ -396,6 +396,36 @@ def measure_correlations(spark, folder, day_basis: str = "local"):
     return correlations.measure_correlations(ing.daily, nights.sleep_nights(ing.raw.records, ing.raw.zones))
 
 
+def monthly_health_trends(spark, folder, day_basis: str = "local"):
+    """Every measure of the exports month by month, sleep included."""
+    raw = ExportTables.load(spark, folder)
+    return trends.monthly_health_trends(raw.records, raw.zones, nights.sleep_nights(raw.records, raw.zones), day_basis)
+
+
+def unusual_days(spark, folder, day_basis: str = "local", days_back: int = 28, min_days: int = 7, deviations: float = 3):
+    """Days that depart from what was usual for the user in the weeks before."""
+    ing = Ingested.load(spark, folder, day_basis)
+    resting = trends.resting_heart_rates(ing.raw.records, ing.raw.zones, day_basis)
+    return trends.unusual_days(ing.daily, nights.sleep_nights(ing.raw.records, ing.raw.zones), resting, days_back, min_days, deviations)
+
+
+# Samples are read as values and as the time that their source holds, so they are written once.
+
+
+def reconcile_devices(spark, folder, root: str | None = None, day_basis: str = "local"):
+    """Writes a daily table in which watch and phone together count once."""
+    raw = ExportTables.load(spark, folder)
+    samples = stage_table(spark, devices.distinct_samples(raw.records, raw.zones, day_basis), "samples")
+    return _stored(spark, root, "daily_summaries", devices.reconciled_days(samples))
+
+
+def measured_workouts(spark, folder):
+    """What the sensors recorded during each workout."""
+    raw = ExportTables.load(spark, folder)
+    samples = stage_table(spark, devices.distinct_samples(raw.records, raw.zones), "samples")
+    return devices.measured_workouts(raw.workouts, raw.zones, samples)
+
+
 # ---------------------------------------------------------------- one-job reports
 
 
