@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions.columns import strip_ws
+from vitalflow.session import stage_table
 
 N_FOLDS = 5
 HEALTH, FITNESS = "health", "fitness"
@@ -75,17 +76,22 @@ def predict_intents(messages: DataFrame, labels: DataFrame, model_path: str | No
 
     Every message is scored by the model of the fold its text hashes to, trained on
     the labels of the other folds: labelled messages are thereby cross-fitted, and
-    identical texts always get the same prediction. A model trained on every label
-    is saved to ``model_path`` when given, for routing new messages.
+    identical texts always get the same prediction. Where there is nothing to learn from,
+    the prediction is null. A model trained on every label is saved to ``model_path`` when
+    given (and there are labels), for routing new messages.
     """
-    train = training_set(messages, labels).cache()
+    train = stage_table(messages.sparkSession, training_set(messages, labels), "intent-training")
+    folds = {r._fold for r in train.select("_fold").distinct().collect()}
     msgs = _prepare(messages.dropDuplicates(["message_id"]).select("message_id", "user_id", "text"))
-    if model_path:
+    if model_path and folds:
         fit_intent_model(train).write().overwrite().save(model_path)
     scored = []
     for k in range(N_FOLDS):
-        fold_model = fit_intent_model(train.where(F.col("_fold") != k))
-        part = fold_model.transform(msgs.where(F.col("_fold") == k))
+        part = msgs.where(F.col("_fold") == k)
+        if not folds - {k}:
+            scored.append(part.select("message_id", "user_id", F.lit(None).cast("string").alias("predicted_intent")))
+            continue
+        part = fit_intent_model(train.where(F.col("_fold") != k)).transform(part)
         scored.append(part.select("message_id", "user_id", _label().alias("predicted_intent")))
     out = scored[0]
     for part in scored[1:]:
