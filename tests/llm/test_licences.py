@@ -59,6 +59,30 @@ def test_notices_add_their_labels(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_file_headers_and_full_names(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+        " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        gnu.format("", "3"): "gpl,gpl-3.0",
+        gnu.format("", "2").replace("Foundation,", "Foundation;"): "gpl,gpl-2.0",
+        gnu.format("Lesser ", "2.1"): "lgpl,lgpl-2.1",
+        gnu.format("Affero ", "3"): "agpl-3.0",
+        gnu.format("", "7"): "gpl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "bsd-3-clause",
+        "SPDX-License-Identifier: none": "",
+        "This work is under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": "cc-by-nc-sa-3.0",
+        "creative commons and attribution 4.0": "",
+    }
+    docs = frame(spark, [(i, t, "s") for i, t in enumerate(texts)])
+    got = {r.doc_id: r.labels for r in licence_scan(docs, word_rarity(docs)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert licence_scan(docs, word_rarity(docs)).count() == 0

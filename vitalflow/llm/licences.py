@@ -9,7 +9,7 @@ mandatory phrase stands there word by word. A base phrase is its own mandatory p
 so base places are exact.
 
 Everything is an expression over one row: no text is shuffled, and the index is a
-constant of a few hundred words. Null and empty texts have no words and no places.
+constant of some hundred words. Null and empty texts have no words and no places.
 """
 
 from __future__ import annotations
@@ -31,31 +31,60 @@ BASE_PHRASES = {
 }
 
 # Further labels: the wording of a notice, and the part of it that must be present.
-NOTICES = {
-    "agpl-3.0": ("gnu affero general public license version 3", "affero general public license version 3"),
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": (
+NOTICES = (
+    ("agpl-3.0", "gnu affero general public license version 3", "affero general public license version 3"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    (
+        "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted provided that",
         "source and binary forms with or without modification",
     ),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    "isc": (
+    ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    (
+        "isc",
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
         "distribute this software for any purpose",
     ),
-    "lgpl": ("gnu lesser general public license", "lesser general public license"),
-    "mit-grant": (
+    ("lgpl", "gnu lesser general public license", "lesser general public license"),
+    (
+        "mit-grant",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
         "free of charge to any person obtaining a copy",
     ),
-    "mit-notice": ("released under the mit license", "under the mit license"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mit-notice", "released under the mit license", "under the mit license"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+)
+
+# File headers of the GNU licences name the version after the publisher: label, licence and version.
+GNU_HEADERS = (
+    ("agpl-3.0", "affero general public license", "3"),
+    ("gpl-2.0", "general public license", "2"),
+    ("gpl-3.0", "general public license", "3"),
+    ("lgpl-2.1", "lesser general public license", "2.1"),
+    ("lgpl-3.0", "lesser general public license", "3"),
+)
+
+# Creative Commons licences by their full names, for versions 3.0 and 4.0.
+CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-sa": "attribution sharealike",
 }
 
+# Identifiers that follow "SPDX-License-Identifier:". A longer one, such as GPL-3.0-or-later, begins with its licence's.
+SPDX_NAMES = (
+    "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0",
+    "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+)
+
 RARE = 3  # words of a notice with postings
 _WORD_BREAKS = "".join(map(chr, [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,9 +104,21 @@ class Template:
         return next(i for i in range(len(self.words)) if self.words[i : i + n] == self.phrase)
 
 
+def _plain(name: str) -> str:
+    return name.lower().replace("-", " ").replace(".", " ")
+
+
 def templates() -> list[Template]:
+    """The base phrases and all notices. Short notices must be present as a whole."""
     base = [Template(label, p.split(), p.split(), True) for label, p in BASE_PHRASES.items()]
-    return base + [Template(label, w.split(), p.split(), False) for label, (w, p) in NOTICES.items()]
+    whole = [
+        (label, f"gnu {name} as published by the free software foundation either version {_plain(version)} of the license")
+        for label, name, version in GNU_HEADERS
+    ]
+    whole += [(f"{label}-{v}", f"creative commons {name} {_plain(v)}") for label, name in CREATIVE_COMMONS.items() for v in ("3.0", "4.0")]
+    whole += [(name.lower(), f"spdx license identifier {_plain(name)}") for name in SPDX_NAMES]
+    notices = [*NOTICES, *[(label, words, words) for label, words in whole]]
+    return base + [Template(label, w.split(), p.split(), False) for label, w, p in notices]
 
 
 def words_of(text: Column) -> Column:
