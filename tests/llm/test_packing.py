@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.rows import frame, odd_texts, prose
-from vitalflow.llm.packing import pack_documents, padding, send_order, sequence_edges
+from vitalflow.llm.packing import pack_documents, padding, sent_parts, sequence_edges
 from vitalflow.llm.tokens import WordIds
 from vitalflow.llm.textbytes import chunks
 
@@ -85,24 +85,50 @@ def test_windows_hold_the_target_shares(spark, vocabulary):
     assert sum(within) > 0.9 * len(within)
 
 
+def test_windows_hold_many_sources_and_long_documents(spark, vocabulary):
+    """Twenty sources, of which some have few, very long documents: full windows are near the target."""
+    rng = random.Random(8)
+    names = [f"s{i}" for i in range(20)]
+    rows = [(i, prose(rng, 6000 if i % 20 < 5 and i < 20 else rng.randint(5, 300)), names[i % 20]) for i in range(900)]
+    got = pack_documents(spark, frame(spark, rows), vocabulary, window=2048, windows=1 << 20, piece=32, with_ids=False).collect()
+    own, total, whole_source = defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in got:
+        total[r.sequence_id] += r.length
+        own[r.sequence_id, r.doc_id % 20] += r.length
+        whole_source[r.doc_id % 20] += r.length
+    full = [s for s in total if total[s] == 2048]
+    assert len(full) > 50
+    for s in full:
+        for i in range(20):
+            assert abs(own[s, i] - 2048 * whole_source[i] / sum(total.values())) <= 2 * 32 + 2
+
+
 def test_order_is_that_of_deficit_round_robin():
-    """Against the loop: a source is paid each round and sends what it can pay for."""
+    """Against the loop: a source is paid each round and sends the tokens it can pay for, ``piece`` at least."""
     rng = np.random.default_rng(0)
-    source = np.sort(rng.integers(0, 3, 200))
+    source = np.sort(rng.integers(0, 4, 200))
     size = rng.integers(1, 90, 200)
-    share, owed = np.array([0.5, 0.2, 0.3]), np.array([0.0, 12.0, -30.0])
-    queues = [list(np.flatnonzero(source == s)) for s in range(3)]
-    purse, want = owed.copy(), []
-    while any(queues):
-        for s in range(3):
-            purse[s] += share[s] * 64
-            while queues[s] and size[queues[s][0]] <= purse[s] + 1e-9:
-                purse[s] -= size[queues[s][0]]
-                want.append(queues[s].pop(0))
-    got = send_order(source, size, share[source], owed[source], 64)
-    assert sorted(got) == list(range(200))
-    place = {d: i for i, d in enumerate(want)}
-    assert np.mean([abs(place[d] - i) for i, d in enumerate(got)]) < 2
+    share, owed = np.array([0.5, 0.25, 0.125, 0.125]), np.array([0.0, 12.0, -30.0, 0.0])
+    place = np.split(np.arange(size.sum()), np.cumsum([size[source == s].sum() for s in range(3)]))
+    want, sent, turn = [], [0] * 4, 0
+    while len(want) < size.sum():
+        turn += 1
+        for s in range(4):
+            rounds = -(-16 // int(share[s] * 64))
+            if turn % rounds == 0:
+                due = int(owed[s] + share[s] * 64 * turn)
+                want.extend(place[s][sent[s] : max(due, sent[s])])
+                sent[s] = max(due, sent[s])
+    start, stop = sent_parts(source, size, share[source], owed[source], 64, 16)
+    assert np.concatenate([np.arange(a, b) for a, b in zip(start, stop)]).tolist() == want
+    assert set(np.cumsum(size)[:-1]) <= set(start)  # no part reaches into another document
+
+
+def test_sources_without_a_share_wait(spark, vocabulary):
+    rows = [(i, "some words of a text " * 9, "ab"[i % 2]) for i in range(40)]
+    got = pack_documents(spark, frame(spark, rows), vocabulary, shares={"a": 1.0}, window=64).orderBy("sequence_id", "offset").collect()
+    turns = [r.doc_id % 2 for r in got]
+    assert turns == sorted(turns)
 
 
 def test_edges():

@@ -1,15 +1,18 @@
 """Pack documents into training sequences that hold the sources in target proportions.
 
 Deficit round-robin: every source is a queue of documents. In each round, which is one
-window of ``window`` tokens, a source earns its share of the window and sends the
-documents it can pay for; what it has not spent stays with it. The rounds' documents
-follow each other without a gap and are cut where a window ends.
-
-The rounds need no loop: a document goes out in the first round in which its source has
-earned all tokens up to the document's end. Documents are dealt by hash to blocks of
+window of ``window`` tokens, a source earns its share of the window and sends as many
+tokens as it can pay for, cutting a document where its share ends. A source that earns
+less than ``piece`` tokens a round saves up, so that documents are not cut any smaller.
+What the rounds send follows without a gap and is cut where a window ends. A window
+therefore differs from the target by some ``piece`` tokens a source at most.
+
+The rounds need no loop: a token goes out in the first round in which its source has
+earned all tokens up to it. Documents are dealt by hash to blocks of
 about ``windows`` windows, which are packed in parallel. What a source is owed when a
 block begins follows from the sums of the blocks before, so deficits carry over
-between blocks just as they do between windows.
+between blocks just as they do between windows; the few windows at the ends of a block pay
+for them and can differ more.
 
 A block ends with less than a window; that rest is cut into sequences whose lengths are
 powers of two, so nothing is padded. A null text counts as empty and has the end token
@@ -31,6 +34,7 @@ from vitalflow.llm.tokens import tokenise
 from vitalflow.session import stage_table
 
 WINDOWS = 1024
+PIECE = 128
 
 
 def sequence_edges(total: int, window: int) -> np.ndarray:
@@ -40,14 +44,34 @@ def sequence_edges(total: int, window: int) -> np.ndarray:
     return np.concatenate([np.arange(0, full, window), full + np.cumsum([0, *rest])]).astype(np.int64)
 
 
-def send_order(source: np.ndarray, size: np.ndarray, share: np.ndarray, owed: np.ndarray, window: int) -> np.ndarray:
-    """Order in which round-robin sends documents, which are sorted by source. ``share`` and
+def sent_parts(
+    source: np.ndarray, size: np.ndarray, share: np.ndarray, owed: np.ndarray, window: int, piece: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of documents in the order in which round-robin sends them, as first and last
+    places in the row of all their tokens. Documents are sorted by source; ``share`` and
     ``owed`` (tokens a source has earned before, and not had) are given per document."""
-    ends = np.cumsum(size)
-    first = np.searchsorted(source, source, "left")
-    ends = ends - (ends - size)[first]
-    turn = np.ceil(np.maximum(ends - owed, 0) / np.maximum(share * window, 1e-9))
-    return np.lexsort((np.arange(len(size)), source, turn))
+    edges = np.concatenate([[0], np.cumsum(size)])
+    queues = np.flatnonzero(np.diff(source, prepend=source[0] - 1, append=source[-1] + 1))
+    starts, turns, ranks = [], [], []
+    for first, last in zip(queues[:-1], queues[1:], strict=True):
+        begin, end = edges[first], edges[last]
+        if earned := share[first] * window:
+            rounds = np.ceil(piece / earned)  # between two times that the source sends
+            turn = np.ceil((np.arange(1, end - begin + 1) - owed[first]) / (earned * rounds)) * rounds
+            turn = np.maximum(turn, 1)
+        else:
+            turn = np.full(end - begin, np.inf)
+        cut = np.union1d(np.flatnonzero(turn[1:] != turn[:-1]) + 1, edges[first:last] - begin)
+        starts.append(cut + begin)
+        turns.append(turn[cut])
+        ranks.append(np.full(len(cut), first))
+    start = np.concatenate(starts)
+    stop = np.append(start[1:], edges[-1])
+    order = np.lexsort((start, np.concatenate(ranks), np.concatenate(turns)))
+    start, stop = start[order], stop[order]
+    # Parts of one document that follow each other after all are one part.
+    apart = (start[1:] != stop[:-1]) | np.isin(start[1:], edges)
+    return start[np.append(True, apart)], stop[np.append(apart, True)]
 
 
 def pack_documents(
@@ -60,6 +84,7 @@ def pack_documents(
     shares: dict[str | None, float] | None = None,
     window: int = 4096,
     windows: int = WINDOWS,
+    piece: int = PIECE,
     end_id: int = 2,
     with_ids: bool = True,
 ) -> DataFrame:
@@ -106,26 +131,29 @@ def pack_documents(
         queue = {s: i for i, s in enumerate(owing["source"].to_pylist())}
         own = np.array([queue[s] for s in table["source"].to_pylist()], np.int64)
         rank = np.cumsum(np.diff(own, prepend=own[:1]) != 0)  # sources in the order of the rows
-        order = send_order(rank, size, owing["share"].to_numpy()[own], owing["owed"].to_numpy()[own], window)
-        table, size = table.take(pa.array(order)), size[order]
         ids = np.frombuffer(b"".join(table["ids"].to_pylist()), "<u4")
-        begin = np.cumsum(size) - size
+        start, stop = sent_parts(rank, size, owing["share"].to_numpy()[own], owing["owed"].to_numpy()[own], window, piece)
+        placed = np.cumsum(stop - start) - (stop - start)
         edges = sequence_edges(len(ids), window)
-        cuts = np.union1d(begin, edges)
-        at, ends = cuts[:-1], cuts[1:]
-        doc, sequence = np.searchsorted(begin, at, "right") - 1, np.searchsorted(edges, at, "right") - 1
+        cuts = np.union1d(placed, edges)
+        at, length = cuts[:-1], np.diff(cuts)
+        part, sequence = np.searchsorted(placed, at, "right") - 1, np.searchsorted(edges, at, "right") - 1
+        came = start[part] + at - placed[part]  # the piece's place before it was sent
+        begin = np.cumsum(size) - size
+        doc = np.searchsorted(begin, came, "right") - 1
+        pieces = [ids[a : a + n] for a, n in zip(came, length, strict=True)]
         block = table["block"][0].as_py()
         columns = [
             table["doc_id"].take(pa.array(doc)),
-            pa.array(at - begin[doc]),
-            pa.array(ends - at),
-            pa.array(np.array([zlib.crc32(ids[a:b]) for a, b in zip(at, ends, strict=True)], np.int64)),
+            pa.array(came - begin[doc]),
+            pa.array(length),
+            pa.array(np.array([zlib.crc32(p) for p in pieces], np.int64)),
             pa.array(size[doc]),
             pa.array((block << 32) + sequence),
             pa.array(at - edges[sequence]),
         ]
         if with_ids:
-            columns.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids.astype(np.int32))))
+            columns.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(np.concatenate(pieces).astype(np.int32))))
         return pa.Table.from_arrays(columns, names=schema.names)
 
     return tokens.groupBy("block").cogroup(queues.groupBy("block")).applyInArrow(pack, schema)
