@@ -107,3 +107,12 @@ def test_correlations_take_common_days_only(spark):
     assert got["avg_heart_rate", "time_asleep"] == (3, pytest.approx(pearson([60, 71, 55], [400, 380, 500]), abs=1e-9))
     assert got["avg_heart_rate", weight_name] == (2, None)
     assert got[min("steps", weight_name), max("steps", weight_name)][0] == 3
+
+
+def test_constant_measures_have_no_correlation(spark):
+    names = ", ".join(f"{m} double" for m in DAILY_MEASURES)
+    measures = [[70.0 if m == "body_mass_kg" else float(d) if m == "steps" else None for m in DAILY_MEASURES] for d in range(3)]
+    daily = spark.createDataFrame([(1, dt.date(2024, 1, 1 + d), *m) for d, m in enumerate(measures)], f"user_id long, date date, {names}")
+    nights = spark.createDataFrame([], "user_id long, sleep_date date, time_asleep double")
+    got = measure_correlations(daily.coalesce(1), nights).collect()
+    assert [(r.measure_a, r.measure_b, r.days, r.correlation) for r in got] == [("body_mass_kg", "steps", 3, None)]

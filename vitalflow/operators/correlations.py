@@ -34,5 +34,7 @@ def measure_correlations(daily: DataFrame, nights: DataFrame) -> DataFrame:
         "user_id", F.col("pair.a.name").alias("measure_a"), F.col("pair.b.name").alias("measure_b"), F.col("pair.a.value").alias("a"), F.col("pair.b.value").alias("b")
     )
     both = _varies("a") & _varies("b")
-    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    # Not F.corr: it divides by zero, an error in ANSI mode, before a condition around it is looked at.
+    ratio = F.try_divide(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a")), F.stddev_pop("b"))
+    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     return pairs.groupBy("user_id", "measure_a", "measure_b").agg(F.count("*").alias("days"), F.when(both, coefficient).alias("correlation"))
