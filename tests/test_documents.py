@@ -123,6 +123,19 @@ def test_one_document_is_read_in_blocks(spark, tmp_path, block_bytes):
     assert (rows[4].duration, rows[4].value, rows[4].metadata, len(rows[4].statistics)) == ("30.5", None, None, 2)
 
 
+def test_tags_are_not_shuffled(spark, docs):
+    plan = export_xml.sequence_tags(export_xml.document_tags(spark, docs))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_references_are_resolved_once(spark):
+    # A made-up tag with references of every kind, quotes of both kinds, and a value that looks like an attribute.
+    tag = """Record type='say "x"' value="&amp;lt; &#38;#10; &#x1F600;&#10;&none; a&b" unit=" value='no'" device="a\nb"/>"""
+    rows = spark.createDataFrame([(1, 1, 1, "Record", tag, [])], "user_id long, export_id long, seq long, element string, start_tag string, children array<struct<_name: string, _tag: string>>")
+    r = export_xml.records_from_elements(rows).first()
+    assert (r.record_type, r.value, r.unit, r.device, r.source_name) == ('say "x"', "&lt; &#10; \U0001F600\n&none; a&b", " value='no'", "a b", None)
+
+
 def test_only_the_months_asked_for_are_read(spark):
     root = tempfile.mkdtemp(prefix="vitalflow-store-")
     days = spark.range(200).select(F.col("id").alias("user_id"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
