@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
+from vitalflow.plans.ingest import load_elements
 from vitalflow.sources import archives, export_xml, store
 
 # A made-up export: DTD, a Correlation with its own metadata around two records,
@@ -136,6 +137,13 @@ def test_references_are_resolved_once(spark):
     assert (r.record_type, r.value, r.unit, r.device, r.source_name) == ('say "x"', "&lt; &#10; \U0001F600\n&none; a&b", " value='no'", "a b", None)
 
 
+def test_loaded_records_are_parsed_once(spark, docs, tmp_path):
+    zones = spark.createDataFrame([], schemas.ZONE_SETTINGS)
+    loaded = load_elements(spark, export_xml.export_elements(spark, docs), zones, str(tmp_path / "store"), keep_raw=True)
+    assert "start_tag" not in loaded.records._jdf.queryExecution().executedPlan().toString()
+    check_records(loaded.records)
+
+
 def test_only_the_months_asked_for_are_read(spark):
     root = tempfile.mkdtemp(prefix="vitalflow-store-")
     days = spark.range(200).select(F.col("id").alias("user_id"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
