@@ -48,6 +48,20 @@ def test_upsert_applies_exports_that_are_unlisted_or_undated(spark, odd):
     assert DailyStore(spark, root).current() == version
 
 
+def test_a_batch_is_worked_out_once(spark, odd):
+    raw = Ingested.load(spark, odd).raw
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = health_records(raw.records.limit(200), raw.zones).where("date is not null").localCheckpoint()
+    DailyStore(spark, tempfile.mkdtemp(prefix="once-")).merge(partial_aggregates(rows.mapInArrow(count, rows.schema)), ["all"])
+    assert seen.value == rows.count() > 0
+
+
 def test_upsert_late_export_updates_old_days(spark, odd):
     raw = Ingested.load(spark, odd).raw
     store = DailyStore(spark, tempfile.mkdtemp(prefix="late-"))
