@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -29,6 +30,16 @@ def test_repeated_ids_take_little_room():
     assert sum(map(len, idcoder.encode(ids, 50257))) * 32 < len(ids) * 2
 
 
+def test_coding_takes_little_memory():
+    ids = (np.random.default_rng(1).zipf(1.3, 256 * idcoder.BLOCK) % 50257).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        idcoder.encode(ids, 50257)
+        assert tracemalloc.get_traced_memory()[1] < 6 * ids.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_any_block_can_be_read_alone():
     ids = np.random.default_rng(2).zipf(1.2, 5 * idcoder.BLOCK) % 1000
     blocks = idcoder.encode(ids, 1000)

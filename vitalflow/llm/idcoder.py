@@ -64,7 +64,9 @@ class Mixture:
         """Counts the ids so far anew whenever the past has doubled."""
         if self.step < 32 or self.step & (self.step - 1):
             return False
-        past = np.sort(self.history[: self.step, :n], axis=None)
+        past = np.ascontiguousarray(self.history[: self.step, :n].T)  # the lane is in the upper bits
+        past.sort(axis=1)
+        past = past.reshape(-1)
         change = np.diff(past, prepend=past[:1] + np.uint32(1)) != 0
         begin = change.nonzero()[0]
         self.seen, self.until = past[begin], np.append(begin, len(past)).astype(np.int32)
@@ -74,9 +76,13 @@ class Mixture:
 
     def find(self, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of coming steps, a row for every lane, stand among the counted ones, and which do not."""
-        keys = ((self.lane[: len(ahead), None] << _ID_BITS) + ahead).astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1).astype(np.int32)
-        return np.ascontiguousarray(at.T), np.ascontiguousarray((self.seen[at] != keys).T)
+        places, fresh = np.empty(ahead.T.shape, np.int32), np.empty(ahead.T.shape, bool)
+        for i in range(0, len(ahead), 64):  # a few lanes at a time take little memory
+            some = slice(i, i + 64)
+            keys = ((self.lane[: len(ahead)][some, None] << _ID_BITS) + ahead[some]).astype(np.uint32)
+            at = np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1)
+            places[:, some], fresh[:, some] = at.T, (self.seen[at] != keys).T
+        return places, fresh
 
     def forecast(self, n: int) -> None:
         last = self.last[:n]
@@ -167,8 +173,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> list[np.ndarray]:
         return []
     rows = np.zeros(lanes * BLOCK, np.int32)
     rows[: len(ids)] = ids
-    by_lane = rows.reshape(lanes, BLOCK)
-    rows = np.ascontiguousarray(by_lane.T)
+    rows = np.ascontiguousarray(rows.reshape(lanes, BLOCK).T)
     model = Mixture(lanes, vocabulary)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     lane, words = [], []
@@ -176,7 +181,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> list[np.ndarray]:
     for t in range(size[0]):
         n = lanes - (t >= size[-1])
         if model.count(n):
-            counted, places = t, model.find(by_lane[:n, t : 2 * t])
+            counted, places = t, model.find(rows[t : 2 * t, :n].T)
         model.forecast(n)
         own = rows[t, :n].astype(np.int64)
         start, end = model.part_of(own, *(p if p is None else p[t - counted, :n] for p in places))

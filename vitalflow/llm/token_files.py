@@ -103,11 +103,12 @@ def write_token_files(
             nonlocal ids, docs, have
             flat, starts = np.concatenate(ids), np.concatenate(docs)
             last = np.searchsorted(starts["place"], part)
+            rest = starts[last:].copy()
+            rest["place"] -= part
+            # What has been joined is not kept a second time while it is coded.
+            ids, docs, have = [flat[part:].copy()], [rest], len(flat) - part
             for record in records(file, flat[:part], known.size, starts[:last]):
                 yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], names=["record"])
-            starts = starts[last:]
-            starts["place"] -= part
-            ids, docs, have = [flat[part:]], [starts], len(flat) - part
 
         for batch in batches:
             for first, data, offsets in chunks(batch["text"]):
