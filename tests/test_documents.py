@@ -216,3 +216,14 @@ def test_store_publishes_all_or_nothing(spark):
     store.publish(spark, root, partial)
     with pytest.raises(store.MissingTablesError, match="health_records"):
         store.read_tables(spark, root)
+
+
+def test_a_tag_is_gone_through_once_for_all_its_attributes(spark):
+    row = (1, 1, 1, "Record", 'Record type="a&#10;b" value="" unit=\'"\'/>', [("MetadataEntry", 'MetadataEntry key="k" value="&amp;lt;"/>')])
+    schema = "user_id long, export_id long, seq long, element string, start_tag string, children array<struct<_name: string, _tag: string>>"
+    records = export_xml.records_from_elements(spark.createDataFrame([row], schema))
+    found = records.first()
+    assert (found.record_type, found.value, found.unit, found.device) == ("a\nb", "", '"', None)
+    assert [tuple(m) for m in found.metadata] == [("k", "&lt;")]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") <= 1
