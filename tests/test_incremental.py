@@ -125,3 +125,18 @@ def test_intent_model_held_out_accuracy(spark, sf001):
     assert preds.count() == m.select("message_id").distinct().count()
     same_text = preds.join(m.dropDuplicates(["message_id"]).select("message_id", "text"), "message_id")
     assert same_text.groupBy("text").agg(F.countDistinct("predicted_intent").alias("k")).where("k > 1").count() == 0
+
+
+def test_times_are_parsed_once_for_all_batches(spark, odd):
+    raw = Ingested.load(spark, odd).raw
+    files = read_table(spark, odd, "export_files")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(1)
+            yield batch
+
+    zones = raw.zones.coalesce(1).mapInArrow(count, raw.zones.schema)
+    upsert_exports(spark, tempfile.mkdtemp(prefix="together-"), raw.records, files.limit(5), zones, batch_by="export")
+    assert seen.value == 1  # the zones are needed for that alone
