@@ -5,6 +5,7 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,11 +187,11 @@ def test_archives(spark, docs):
         5: ("export.xml", "xml", False),
     }
     used = archives.select_export_members(df).where("used")
-    elements = archives.archive_elements(used)
-    recs = export_xml.records_from_elements(elements)
+    parsed = archives.parsed_files(used)
+    recs = archives.file_records(parsed)
     for export_id, user_id in ((1, 10), (2, 11), (4, 12)):
         check_records(recs, export_id, user_id)
-    check_workouts(export_xml.workouts_from_elements(elements), 2)
+    check_workouts(archives.file_workouts(parsed), 2)
     assert recs.select("export_id").distinct().count() == 3
 
 
@@ -227,3 +228,15 @@ def test_a_tag_is_gone_through_once_for_all_its_attributes(spark):
     assert [tuple(m) for m in found.metadata] == [("k", "&lt;")]
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") <= 1
+
+
+def test_uploads_are_parsed_the_same_in_pieces_of_any_size(tmp_path, monkeypatch):
+    (tmp_path / "export.xml").write_text(DOC)
+    file = pa.RecordBatch.from_pylist([{"user_id": 1, "export_id": 2, "path": str(tmp_path / "export.xml"), "member": "export.xml", "status": "xml"}])
+    whole = pa.Table.from_batches(archives._parse_files(iter([file]))).to_pylist()
+    assert sorted((r["record"] or r["workout"] or {"seq": 0})["seq"] for r in whole) == [0, 1, 2, 3, 4, 5, 6]
+    assert whole[-1]["whole"] is True
+    for size in (7, 200):
+        monkeypatch.setattr(archives, "READ_BYTES", size)
+        pieces = pa.Table.from_batches(archives._parse_files(iter([file]))).to_pylist()
+        assert sorted(map(str, pieces)) == sorted(map(str, whole))
