@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from vitalflow import schemas
+from vitalflow import schemas, session
 from vitalflow.operators import devices
 
 Q = "HKQuantityTypeIdentifier"
@@ -101,3 +101,12 @@ def test_units_and_samples_left_out(spark):
 def test_no_samples(spark):
     table = devices.distinct_samples(records(spark, []), zones(spark))
     assert devices.reconciled_days(table).count() == 0
+
+
+def test_more_samples_make_more_tasks(spark, samples, monkeypatch):
+    table = devices.distinct_samples(records(spark, samples), zones(spark)).cache()
+    monkeypatch.setattr(session, "TASK_ROWS", 3)
+    tasks = session.tasks_for(table)
+    assert tasks > spark.sparkContext.defaultParallelism
+    plan = devices.reconciled_days(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") >= 4

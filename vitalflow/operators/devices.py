@@ -3,7 +3,8 @@
 A watch and a phone both count the steps of one walk. Each moment therefore belongs to the best source
 that has a sample then: a sample's value is spread evenly over its time, and what falls into time held by
 a better source is left out. Time is worked through a day at a time, so that no user's history has to fit
-into one task, and in order of time, so that samples are never compared in pairs.
+into one task, and in order of time, so that samples are never compared in pairs. More samples make more
+tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from vitalflow.constants import METRICS, QUANTITY_PREFIX
 from vitalflow.functions.times import duration_seconds
 from vitalflow.operators.normalize import health_records, normalize_workouts
 from vitalflow.operators.rollups import daily_summaries
+from vitalflow.session import tasks_for
 
 SUMMED_TYPES = tuple(QUANTITY_PREFIX + suffix for suffix, _, how in METRICS if how == "sum")
 HEART_RATE = QUANTITY_PREFIX + "HeartRate"
@@ -52,6 +54,7 @@ def distinct_samples(records: DataFrame, zones: DataFrame, day_basis: str = "loc
     rows = health_records(records.select("*", written), zones, day_basis, keep=("written",)).where("start_utc is not null")
     key = ("user_id", "record_type", "unit", "source_name", "start_utc", "end_utc")
     end_text = F.when(F.col("end_utc").isNull(), F.col("written.end_text"))
+    rows = rows.repartition(tasks_for(records), "user_id", "record_type", "start_utc")
     once = rows.groupBy(*key, F.col("written.value").alias("text"), end_text.alias("end_text")).agg(
         F.min(F.struct("export_id", "seq", "date", "value")).alias("first")
     )
@@ -80,11 +83,12 @@ def count_once(spans: DataFrame, samples: DataFrame) -> DataFrame:
     ``amount`` are added up. A span without length keeps all, or nothing if a better source has a sample then.
     """
     keys = [c for c in spans.columns if c != "amount"]
-    pieces = _by_day(spans.groupBy(*keys).agg(F.sum("amount").alias("amount")))
+    tasks = tasks_for(samples)
+    pieces = _by_day(spans.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("amount").alias("amount")))
     place = ["user_id", "record_type", "day"]
-    held = _by_day(samples.where("start < end").select("user_id", "record_type", "source", "start", "end").distinct())
+    held = _by_day(samples.where("start < end").select("user_id", "record_type", "source", "start", "end").repartition(tasks, "user_id", "record_type", "start").distinct())
     behind = pieces.select(*place, F.col("source").alias("behind")).distinct()
-    better = held.join(behind, place).where(F.col("source") < F.col("behind"))
+    better = held.repartition(tasks, *place).join(behind, place).where(F.col("source") < F.col("behind"))
 
     def ends(first: int, last: int) -> Column:
         pair = [F.struct(F.col(c).alias("at"), F.lit(n).alias("n")) for c, n in (("since", first), ("until", last))]
@@ -93,11 +97,12 @@ def count_once(spans: DataFrame, samples: DataFrame) -> DataFrame:
     changes = better.select(*place, F.col("behind").alias("source"), ends(1, -1)).groupBy(*place, "source", "at").agg(F.sum("n").alias("change"))
     asked = pieces.select(*keys, "day", "amount", ends(-1, 1)).withColumn("change", F.lit(0))
     in_time = Window.partitionBy(*place, "source").orderBy("at")
-    events = asked.unionByName(changes, allowMissingColumns=True).withColumn("holders", F.sum("change").over(in_time))
+    events = asked.unionByName(changes, allowMissingColumns=True).repartition(tasks, *place, "source")
+    events = events.withColumn("holders", F.sum("change").over(in_time))
     since_last = F.when(F.lag("holders").over(in_time) > 0, F.col("at") - F.lag("at").over(in_time)).otherwise(F.lit(0))
     events = events.withColumn("step", since_last).withColumn("held", F.sum("step").over(in_time))
     # Time held until a span's end less that until its start is what it loses.
-    lost = events.where(F.col("n").isNotNull()).groupBy(*keys).agg(
+    lost = events.where(F.col("n").isNotNull()).repartition(tasks, *keys).groupBy(*keys).agg(
         F.sum(F.col("n") * F.col("held")).alias("lost"), F.max(F.col("holders") > 0).alias("hidden"), F.first("amount").alias("amount")
     )
     length = F.col("end") - F.col("start")
