@@ -56,6 +56,7 @@ class Mixture:
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.familiar = np.full(lanes, _ONE // 2)
         self.lane = np.arange(lanes, dtype=np.int64)
+        self.upper = (self.lane << _ID_BITS).astype(np.uint32)
         self.history = np.zeros((BLOCK, lanes), np.uint32)
         self.step = 0
         self.doublings = -1  # ids that are counted, as a power of two
@@ -79,9 +80,12 @@ class Mixture:
         places, fresh = np.empty(ahead.T.shape, np.int32), np.empty(ahead.T.shape, bool)
         for i in range(0, len(ahead), 64):  # a few lanes at a time take little memory
             some = slice(i, i + 64)
-            keys = ((self.lane[: len(ahead)][some, None] << _ID_BITS) + ahead[some]).astype(np.uint32)
-            at = np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1)
-            places[:, some], fresh[:, some] = at.T, (self.seen[at] != keys).T
+            upper = self.upper[: len(ahead)][some]
+            keys = upper[:, None] + ahead[some].astype(np.uint32)
+            first, last = np.searchsorted(self.seen, [upper[0], upper[-1] + np.uint32((1 << _ID_BITS) - 1)])
+            own = self.seen[first:last]  # of these lanes only, which is found faster
+            at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+            places[:, some], fresh[:, some] = (at + first).T, (own[at] != keys).T
         return places, fresh
 
     def forecast(self, n: int) -> None:
@@ -97,7 +101,7 @@ class Mixture:
 
     def part_of(self, ids: np.ndarray, at: np.ndarray | None, fresh: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of the ids' parts. ``fresh`` says which have not been counted."""
-        ids32 = ids.astype(np.int32)
+        self.ids = ids32 = ids.astype(np.int32)
         if self.doublings > 0:
             offset, span = self.lane[: len(ids)] << self.doublings, self.c - self.b
             start = self.b + (span * (self.until.take(at) - offset) >> self.doublings)
@@ -136,13 +140,13 @@ class Mixture:
 
     def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
-        self.two.learn(ids, self.is_two)
-        self.one.learn(ids, self.is_one)
+        self.two.learn(self.ids, self.is_two)
+        self.one.learn(self.ids, self.is_one)
         if self.doublings > 0:
             plain = (~(self.is_two | self.is_one)).nonzero()[0]
             old = self.familiar[plain]
             self.familiar[plain] = old + ((_MOST - self.fresh[plain] * (_MOST - _LEAST) - old) >> 5)
-        self.history[self.step, :n] = (self.lane[:n] << _ID_BITS) + ids
+        np.add(self.upper[:n], self.ids.view(np.uint32), out=self.history[self.step, :n])
         self.before[:n], self.last[:n] = self.last[:n], ids
         self.step += 1
 
