@@ -10,7 +10,7 @@ from vitalflow.llm.bytetokens import ByteWordIds
 from vitalflow.llm.textbytes import chunks
 
 BITS = [
-    " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", " ", " ", "　", " ", "a", "B.", "'s", "don't", "12", "é", "ß.",
+    " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", " ", " ", "　", " ", "a", "B.", "'s", "don't", "12", "(", "-x", "'", ",", "é", "ß.",
     "日本", "\U0001f600", "\x00", "<|endoftext|>", "<|endof", "text|>", "<|", "÷", "ա", "ا", "...", "﻿", "́",
 ]
 
@@ -26,3 +26,10 @@ def test_word_memory_gives_the_tokenizers_ids():
             for i, own in enumerate(np.split(ids, np.cumsum(count)[:-1])):
                 text = texts[first + i] or ""
                 assert own.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text[:80])
+
+
+def test_marks_behind_a_word_do_not_make_it_a_new_one():
+    known = ByteWordIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for _, data, offsets in chunks(pa.array([" ".join(["", "bakilo", *(f"bakilo{m}" for m in ",.;:!?)%7")])])):
+        known.text_ids(data, offsets, 2)
+    assert len(known.hashes) == 10  # the word and nine marks

@@ -1,18 +1,19 @@
 """Token ids of whole texts with a byte-level BPE vocabulary.
 
-The tokenizer never merges across the place where white space follows other characters, so a text's
-ids are those of its words in a row, each with the white space before it. Each worker keeps the ids
-of the words it has met. New words go to the tokenizer in one text; as the ids' bytes add up to that
-text, they show where each word ends.
+The tokenizer never merges across the place where white space follows other characters, nor from a
+letter to a digit or a punctuation mark, so a text's ids are those of the words between such places in
+a row, each with the white space before it. Each worker keeps the ids of the words it has met. New words
+go to the tokenizer in one text; as the ids' bytes add up to that text, they show where each word ends.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 
-from vitalflow.llm.textbytes import EXACT, SPACE, hash_words
+from vitalflow.llm.textbytes import EXACT, SPACE, distinct, hash_words
 from vitalflow.llm.tokens import MOST_WORDS, WordIds
 
 # A cut is made behind visible ASCII, or a letter of two bytes: white space beyond ASCII would join the blanks after it.
@@ -20,14 +21,24 @@ _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
 _TWO_BYTES = np.zeros(256, bool)
 _TWO_BYTES[0xC3:0xE0] = True
-
-
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words of all texts. The line end after each text belongs to none."""
-    cut = SPACE[data]
-    cut[1:] &= _VISIBLE[data[:-1]]
-    wide = np.flatnonzero(SPACE[data[2:]] & _TWO_BYTES[data[:-2]]) + 2
-    cut[wide] = True
+# Classes of bytes: white space, ASCII letters, and other visible ASCII but the apostrophe, which may belong to
+# the letters around it.
+_BLANK, _LETTER, _MARK = 1, 2, 3
+_CLASS = bytes(
+    _BLANK if SPACE[i] else _LETTER if i < 128 and chr(i).isalpha() else _MARK if _VISIBLE[i] and i != 0x27 else 0 for i in range(256)
+)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, special: list[tuple[int, int]] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of all texts. The line end after each text belongs to none.
+    The ``special`` spans are not cut."""
+    kind = np.frombuffer(data.tobytes().translate(_CLASS), np.uint8)
+    cut = kind == _MARK
+    cut[1:] &= kind[:-1] == _LETTER
+    for start, end in special:
+        cut[start + 1 : end] = False
+    space = np.flatnonzero(kind == _BLANK)
+    cut[space[_VISIBLE[data[space - 1]] | _TWO_BYTES[data[space - 2]]]] = True
     cut[offsets[:-1]] = cut[offsets[1:] - 1] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data))
@@ -43,7 +54,10 @@ class ByteWordIds(WordIds):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        special = {i: len(t) for i, t in added.items()}
+        longest_first = sorted(added.values(), key=len, reverse=True)
+        self.find_special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)").finditer
         with open(vocabulary, encoding="utf-8") as file:
             pieces = json.load(file)["model"]["vocab"]
         self.size = max([*pieces.values(), *special]) + 1
@@ -90,8 +104,8 @@ class ByteWordIds(WordIds):
 
     def text_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts in a row, each followed by ``end_id``, and how many each has."""
-        starts, ends = words(data, offsets)
-        hashes, one, which = np.unique(hash_words(data, starts, ends, EXACT), return_index=True, return_inverse=True)
+        starts, ends = words(data, offsets, [m.span() for m in self.find_special(data)])
+        hashes, one, which = distinct(hash_words(data, starts, ends, EXACT))
         self.learn(data, starts[one], ends[one], hashes)
         at = np.searchsorted(self.hashes, hashes)
         first, count = self.first[at][which], self.count[at][which]

@@ -86,3 +86,15 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
         out[i:j] = (sums[e] - sums[s]) * inverse[s]
         i = j
     return mix64(out)
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, where each one stands first, and which of them every hash is. Only the
+    distinct ones are sorted."""
+    coded = pa.array(hashes).dictionary_encode()
+    found, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    one = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+    order = np.argsort(found)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return found[order], one[order], place[which]
