@@ -14,12 +14,13 @@ from vitalflow.llm.mixing import mix_sources, take_mix
 from vitalflow.llm.near_dedup import drop_near_duplicates
 from vitalflow.llm.packing import pack_documents
 from vitalflow.llm.queries import word_vocabulary
-from vitalflow.session import stage_table
+from vitalflow.session import limit_batches, stage_table
 from vitalflow.sources.tables import read_table
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts in no language at all: null, or without a letter."""
+    limit_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))
 
 
@@ -30,6 +31,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves one of each group that shares 80 percent of its five-word shingles."""
+    limit_batches(spark)
     return drop_near_duplicates(spark, docs)
 
 
@@ -40,6 +42,7 @@ def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the mix into sequences of 4096 tokens that keep its proportions."""
+    limit_batches(spark)
     return pack_documents(spark, docs, word_vocabulary(), with_ids=False)
 
 
