@@ -240,3 +240,12 @@ def test_uploads_are_parsed_the_same_in_pieces_of_any_size(tmp_path, monkeypatch
         monkeypatch.setattr(archives, "READ_BYTES", size)
         pieces = pa.Table.from_batches(archives._parse_files(iter([file]))).to_pylist()
         assert sorted(map(str, pieces)) == sorted(map(str, whole))
+
+
+def test_small_uploads_are_handed_over_together(tmp_path):
+    (tmp_path / "export.xml").write_text(DOC)
+    row = {"user_id": 1, "path": str(tmp_path / "export.xml"), "member": "export.xml", "status": "xml"}
+    files = pa.RecordBatch.from_pylist([row | {"export_id": i} for i in range(50)])
+    apart = list(archives._parse_files(iter([files])))
+    together = list(archives._joined(iter(apart)))
+    assert len(together) == 1 and together[0].to_pylist() == pa.Table.from_batches(apart).to_pylist()
